@@ -9,6 +9,8 @@ Unicode properties to follow Unicode letters, numbers and separators.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,11 +20,19 @@ from pyspark.sql import functions as F
 WHITESPACE = r"\t-\r\x{1c}-\x{1f}\x{85}\p{Z}"
 WS = f"[{WHITESPACE}]"
 NON_WS = f"[^{WHITESPACE}]"
+# The same whitespace as a set of characters, for trimming.
+WHITESPACE_CHARS = "".join(
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x20)] + ["\x85"]
+    + [chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) in ("Zs", "Zl", "Zp")])
 # Word characters: Unicode letters, numbers and the underscore.
 WORD_CHARS = r"\p{L}\p{N}_"
 
 URL_PATTERN = f"https?://{NON_WS}+"
 PUNCTUATION_PATTERN = f"[^{WORD_CHARS}{WHITESPACE}]"
+# URLs and punctuation in one pass. A URL starts with a letter, so deleting punctuation never
+# touches its start, and deleting a URL (which runs to the next whitespace) never forms a new
+# one: the result equals deleting URLs first and punctuation after.
+URL_OR_PUNCTUATION_PATTERN = f"{URL_PATTERN}|{PUNCTUATION_PATTERN}"
 OUTER_WS_PATTERN = f"^{WS}+|{WS}+$"
 
 # Keywords that mark a delay complaint.
@@ -46,9 +56,14 @@ def strip_punctuation(col: Column) -> Column:
     return F.regexp_replace(col, PUNCTUATION_PATTERN, "")
 
 
+def strip_outer_whitespace(col: Column) -> Column:
+    """Remove outer Unicode whitespace."""
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
+
+
 def strip_lower(col: Column) -> Column:
     """Remove outer Unicode whitespace, then lower-case."""
-    return F.lower(F.regexp_replace(col, OUTER_WS_PATTERN, ""))
+    return F.lower(strip_outer_whitespace(col))
 
 
 def clean_text(col: Column) -> Column:
@@ -56,7 +71,7 @@ def clean_text(col: Column) -> Column:
 
     Inner whitespace is kept as it is, so 'thank - you' becomes 'thank  you'.
     """
-    return strip_lower(strip_punctuation(strip_urls(fill_missing(col, ""))))
+    return strip_lower(F.regexp_replace(fill_missing(col, ""), URL_OR_PUNCTUATION_PATTERN, ""))
 
 
 def _alternation(words: Iterable[str]) -> str:
@@ -91,3 +106,8 @@ def contains_any(col: Column, phrases: Iterable[str], whole_words: bool = False)
 def split_whitespace(col: Column) -> Column:
     """Split at runs of Unicode whitespace, dropping empty pieces."""
     return F.filter(F.split(col, f"{WS}+"), lambda piece: piece != "")
+
+
+def split_trimmed(clean: Column) -> Column:
+    """Split a text without outer whitespace at runs of whitespace; '' has no pieces."""
+    return F.when(clean == "", F.array().cast("array<string>")).otherwise(F.split(clean, f"{WS}+"))

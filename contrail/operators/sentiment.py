@@ -23,7 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.text import clean_text, contains_any, split_whitespace
+from contrail.functions.text import clean_text, contains_any, split_trimmed
+from contrail.operators.partitioning import spread_rows
 from contrail.schema import SCORE_TYPE, SUM_TYPE
 
 # Stock phrases of the classifier, matched in the cleaned text.
@@ -56,11 +57,17 @@ CONTRACTIONS = {
 BROADCAST_LEXICON_MAX_ROWS = 2_000_000
 
 
+CONTRACTION_PATTERN = "(?:" + "|".join(CONTRACTIONS) + ")"
+
+
 def tokens_of(clean: Column) -> Column:
-    """Array of word tokens of a cleaned text: whitespace split, then contractions split."""
-    pieces = split_whitespace(clean)
-    expanded = F.transform(pieces, lambda p: _expand(p))
-    return F.flatten(expanded)
+    """Array of word tokens of a cleaned text: whitespace split, then contractions split.
+
+    Only texts holding a contraction pay for the per-piece rewrite.
+    """
+    pieces = split_trimmed(clean)
+    expanded = F.flatten(F.transform(pieces, lambda p: _expand(p)))
+    return F.when(clean.rlike(CONTRACTION_PATTERN), expanded).otherwise(pieces)
 
 
 def _expand(piece: Column) -> Column:
@@ -76,7 +83,8 @@ def tokenize(df: DataFrame, key: str | Sequence[str], text_col: str = "text") ->
     A row whose cleaned text has no tokens yields no rows.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.select(*keys, F.posexplode(tokens_of(clean_text(F.col(text_col))))).select(
+    rows = spread_rows(df.select(*keys, text_col))
+    return rows.select(*keys, F.posexplode(tokens_of(clean_text(F.col(text_col))))).select(
         *keys, (F.col("pos") + 1).cast("int").alias("pos"), F.col("col").alias("word"))
 
 
@@ -97,15 +105,17 @@ def token_scores(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def lexicon_votes(df: DataFrame, key: str | Sequence[str], lexicon: DataFrame, text_col: str = "text",
-                  carry: Sequence[str] = ()) -> DataFrame:
+                  carry: Sequence[str] = (), cleaned: bool = False) -> DataFrame:
     """Per row: the exact sum and the number of known-token occurrences (0 and 0 when none).
 
     ``key`` must identify rows uniquely; ``carry`` columns are passed through unchanged.
-    Rows without tokens are kept by an outer explode, then grouped back by the key.
+    ``cleaned`` says the text column already holds cleaned text. Rows without tokens are
+    kept by an outer explode, then grouped back by the key.
     """
     keys = [key] if isinstance(key, str) else list(key)
     carry = [c for c in carry if c not in keys]
-    exploded = df.select(*keys, *carry, F.explode_outer(tokens_of(clean_text(F.col(text_col)))).alias("word"))
+    clean = F.col(text_col) if cleaned else clean_text(F.col(text_col))
+    exploded = df.select(*keys, *carry, F.explode_outer(tokens_of(clean)).alias("word"))
     scored = exploded.join(checked_broadcast(lexicon), "word", "left")
     return scored.groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in carry],
@@ -157,13 +167,16 @@ def classify(df: DataFrame, key: str | Sequence[str], lexicon: DataFrame, text_c
     """
     keys = [key] if isinstance(key, str) else list(key)
     carry = [c for c in carry if c not in keys]
-    clean = clean_text(F.col(text_col))
-    neg, pos = phrase_flags(clean, whole_words=whole_words)
-    emo_score, emo_count = emoji_columns(F.col(text_col)) if use_emoji else (F.lit(0), F.lit(0))
-    prepared = df.select(*keys, *carry, F.col(text_col).alias("_text"),
-                         (pos - neg + emo_score).alias("_extra_score"),
-                         (pos + neg + emo_count).alias("_extra_count"))
-    votes = lexicon_votes(prepared, keys, lexicon, "_text", carry=[*carry, "_extra_score", "_extra_count"])
+    clean = clean_text(F.col("_raw"))
+    rows = spread_rows(df.select(*keys, *carry, F.col(text_col).alias("_raw")))
+    cleaned = rows.select(*keys, *carry, "_raw", clean.alias("_clean"))
+    neg, pos = phrase_flags(F.col("_clean"), whole_words=whole_words)
+    emo_score, emo_count = emoji_columns(F.col("_raw")) if use_emoji else (F.lit(0), F.lit(0))
+    prepared = cleaned.select(*keys, *carry, "_clean",
+                              (pos - neg + emo_score).alias("_extra_score"),
+                              (pos + neg + emo_count).alias("_extra_count"))
+    votes = lexicon_votes(prepared, keys, lexicon, "_clean", carry=[*carry, "_extra_score", "_extra_count"],
+                          cleaned=True)
     score = (F.col("lexicon_score") + F.col("_extra_score")).cast(SUM_TYPE)
     return votes.select(
         *keys, *carry, score.alias("score"),

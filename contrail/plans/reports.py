@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.numeric import decimal_mean_half_up, percent_half_up, round_half_up
-from contrail.functions.text import DELAY_KEYWORDS, mentions_any
+from contrail.functions.text import DELAY_KEYWORDS, mentions_any, strip_outer_whitespace
+from contrail.operators.partitioning import spread_rows
 from contrail.operators.relational import (
     approx_median_by,
     count_by,
@@ -43,18 +44,27 @@ def _negative(j: DataFrame) -> DataFrame:
     return j.where(F.col("airline_sentiment") == NEGATIVE)
 
 
+def _mentioning(j: DataFrame, columns: Sequence[str], keywords: Sequence[str] = DELAY_KEYWORDS,
+                whole_words: bool = False) -> DataFrame:
+    """The listed columns of the judgments whose text mentions a keyword.
+
+    The regular expression is the costly part, so rows are spread over the cores first.
+    """
+    rows = spread_rows(j.select(*dict.fromkeys([*columns, "text"])))
+    return rows.where(mentions_any(F.col("text"), keywords, whole_words)).select(*columns)
+
+
 # --- delay mentions -------------------------------------------------------------------
 
 def delay_mention_rows(j: DataFrame, keywords: Sequence[str] = DELAY_KEYWORDS, whole_words: bool = False) -> DataFrame:
     """The judgments whose text mentions a delay keyword (substring, case ignored)."""
-    return j.where(mentions_any(F.col("text"), keywords, whole_words)).select(
-        "judgment_id", "airline", "_country", "text")
+    return _mentioning(j, ["judgment_id", "airline", "_country", "text"], keywords, whole_words)
 
 
 def delay_mentions_by_airline(j: DataFrame, keywords: Sequence[str] = DELAY_KEYWORDS,
                               whole_words: bool = False) -> DataFrame:
     """Matching judgments per airline, largest first, then airline with missing last."""
-    m = j.where(mentions_any(F.col("text"), keywords, whole_words))
+    m = _mentioning(j, ["airline"], keywords, whole_words)
     return sort_by_measure(count_by(m, "airline"), "count", "airline")
 
 
@@ -65,13 +75,13 @@ def delay_mentions_whole_words(j: DataFrame, keywords: Sequence[str] = DELAY_KEY
 
 def delay_mentions_by_location(j: DataFrame, keywords: Sequence[str] = DELAY_KEYWORDS) -> DataFrame:
     """Matching judgments per raw worker country (placeholders and missing kept), largest first."""
-    m = j.where(mentions_any(F.col("text"), keywords)).select(F.col("_country").alias("location"))
+    m = _mentioning(j, ["_country"], keywords).select(F.col("_country").alias("location"))
     return sort_by_measure(count_by(m, "location"), "count", "location")
 
 
 def delay_mentions_total(j: DataFrame, keywords: Sequence[str] = DELAY_KEYWORDS) -> DataFrame:
     """One row: the number of matching judgments, 0 when none."""
-    m = j.where(mentions_any(F.col("text"), keywords))
+    m = _mentioning(j, ["airline"], keywords)
     return m.agg(F.count(F.lit(1)).alias("total_delays"))
 
 
@@ -79,22 +89,23 @@ def delay_page(j: DataFrame, keywords: Sequence[str] = DELAY_KEYWORDS) -> DataFr
     """The delay page in long form: per-airline, per-location and total counts from one scan.
 
     One grouping-sets aggregate computes all three; ``grouping_id`` tells a missing airline
-    or country apart from the rolled-up total.
+    or country apart from the rolled-up total. A constant zero total is merged in after the
+    aggregate, so the total row exists even when nothing matches, without a second scan.
     """
-    m = j.where(mentions_any(F.col("text"), keywords)).select("airline", "_country")
+    m = _mentioning(j, ["airline", "_country"], keywords)
     sets = (m.groupingSets([["airline"], ["_country"], []], "airline", "_country")
             .agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid")))
+    zero_total = m.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("airline"), F.lit(None).cast("string").alias("_country"),
+        F.lit(0).cast("long").alias("count"), F.lit(3).cast("long").alias("_gid"))
+    merged = sets.unionByName(zero_total).groupBy("_gid", "airline", "_country").agg(F.sum("count").alias("count"))
     # grouping_id bits: airline is the high bit, _country the low bit (1 = not grouped).
-    groups = sets.where(F.col("_gid") != 3).select(
-        F.when(F.col("_gid") == 1, F.lit("airline")).otherwise(F.lit("location")).alias("section"),
-        F.when(F.col("_gid") == 1, F.col("airline")).otherwise(F.col("_country")).alias("label"),
-        "count")
-    # A global aggregate always yields one row, so the total is there even when nothing matches.
-    total = sets.where(F.col("_gid") == 3).agg(
-        F.lit("total").alias("section"), F.lit(None).cast("string").alias("label"),
-        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count"))
+    section = (F.when(F.col("_gid") == 1, F.lit("airline")).when(F.col("_gid") == 2, F.lit("location"))
+               .otherwise(F.lit("total")))
+    label = F.when(F.col("_gid") == 1, F.col("airline")).when(F.col("_gid") == 2, F.col("_country"))
+    out = merged.select(section.alias("section"), label.alias("label"), F.col("count").cast("long").alias("count"))
     order = F.when(F.col("section") == "airline", 0).when(F.col("section") == "location", 1).otherwise(2)
-    return groups.unionByName(total).orderBy(order, F.col("count").desc(), F.col("label").asc_nulls_last())
+    return out.orderBy(order, F.col("count").desc(), F.col("label").asc_nulls_last())
 
 
 # --- complaint reasons ------------------------------------------------------------------
@@ -156,9 +167,7 @@ def country_complaints(j: DataFrame) -> DataFrame:
 
 def country_complaints_normalized(j: DataFrame) -> DataFrame:
     """Country complaints with codes trimmed of outer whitespace and upper-cased before grouping."""
-    from contrail.functions.text import OUTER_WS_PATTERN
-
-    key = F.upper(F.regexp_replace(F.col("_country"), OUTER_WS_PATTERN, ""))
+    key = F.upper(strip_outer_whitespace(F.col("_country")))
     neg = _negative(j).select(key.alias("country"), "negativereason").where(
         F.col("country").isNotNull() & (F.col("country") != "") & ~F.col("country").isin("UNKNOWN", "COUNTRY"))
     counts = count_by(neg, ["country", "negativereason"])
@@ -252,7 +261,8 @@ def detail_charts_page(j: DataFrame, top_n: int = 10) -> DataFrame:
     """The detailed analysis page in long form (chart, label, series, value), from one scan.
 
     One grouping-sets aggregate gives negative counts and mean trust per airline, negative
-    counts per raw country and counts per reason; each chart is then cut from that small result.
+    counts per raw country and counts per reason. Each aggregated row is turned into its chart
+    cells in one projection; only the country chart needs a rank, taken over aggregated rows.
     """
     neg = (F.col("airline_sentiment") == NEGATIVE)
     sets = (j.select("airline", "_country", "negativereason", "_trust", "airline_sentiment")
@@ -262,36 +272,27 @@ def detail_charts_page(j: DataFrame, top_n: int = 10) -> DataFrame:
                  F.avg("_trust").cast("double").alias("avg_trust"),
                  F.grouping_id().alias("_gid")))
     # grouping_id bits (1 = not grouped): airline 4, _country 2, negativereason 1.
-    by_airline = sets.where(F.col("_gid") == 3).select("airline", "n_negative", "avg_trust")
-    by_country = sets.where(F.col("_gid") == 5).select(F.col("_country").alias("country"), "n_negative")
-    by_reason = sets.where((F.col("_gid") == 6) & F.col("negativereason").isNotNull()).select(
-        F.col("negativereason").alias("reason"), "n_rows")
-
-    negative_airlines = by_airline.where(F.col("n_negative") > 0)
-    neg_chart = negative_airlines.select(
-        F.lit("negative_by_airline").alias("chart"), F.col("airline").alias("label"),
-        F.lit("negative").alias("series"), F.col("n_negative").cast("double").alias("value"), F.lit(0).alias("_s"),
-        F.col("n_negative").alias("_k"))
-    matrix = negative_airlines.select(
-        F.lit("sentiment_matrix").alias("chart"), F.col("airline").alias("label"),
-        F.explode(F.array(
-            F.struct(F.lit("negative").alias("series"), F.col("n_negative").cast("double").alias("value")),
-            F.struct(F.lit("neutral").alias("series"), F.lit(0.0).alias("value")))).alias("_cell"),
-        F.col("n_negative").alias("_k")).select(
-        "chart", "label", "_cell.series", "_cell.value", F.lit(1).alias("_s"), "_k")
-    trust = by_airline.select(
-        F.lit("avg_trust_by_airline").alias("chart"), F.col("airline").alias("label"),
-        F.lit("avg_trust").alias("series"), F.col("avg_trust").alias("value"), F.lit(2).alias("_s"),
-        F.lit(0).cast("long").alias("_k"))
-    countries = sort_by_measure(by_country.where(F.col("n_negative") > 0), "n_negative", "country").limit(top_n)
-    country_chart = countries.select(
-        F.lit("top_complaint_countries").alias("chart"), F.col("country").alias("label"),
-        F.lit("complaints").alias("series"), F.col("n_negative").cast("double").alias("value"), F.lit(3).alias("_s"),
-        F.col("n_negative").alias("_k"))
-    reasons = by_reason.select(
-        F.lit("negative_reasons").alias("chart"), F.col("reason").alias("label"),
-        F.lit("count").alias("series"), F.col("n_rows").cast("double").alias("value"), F.lit(4).alias("_s"),
-        F.col("n_rows").alias("_k"))
-    out = neg_chart.unionByName(matrix).unionByName(trust).unionByName(country_chart).unionByName(reasons)
-    return out.orderBy("_s", F.col("_k").desc(), F.col("label").asc_nulls_last(), "series").select(
+    by_airline, by_country, by_reason = F.col("_gid") == 3, F.col("_gid") == 5, F.col("_gid") == 6
+    has_negative = F.col("n_negative") > 0
+    n_negative = F.col("n_negative").cast("double")
+
+    def cell(chart: str, order: int, keep, label, series: str, value, sort_key):
+        return F.struct(F.lit(chart).alias("chart"), F.lit(order).alias("_s"), keep.alias("_keep"),
+                        label.alias("label"), F.lit(series).alias("series"), value.cast("double").alias("value"),
+                        sort_key.cast("double").alias("_k"))
+
+    cells = sets.select(F.explode(F.array(
+        cell("negative_by_airline", 0, by_airline & has_negative, F.col("airline"), "negative", n_negative, n_negative),
+        cell("sentiment_matrix", 1, by_airline & has_negative, F.col("airline"), "negative", n_negative, n_negative),
+        cell("sentiment_matrix", 1, by_airline & has_negative, F.col("airline"), "neutral", F.lit(0.0), n_negative),
+        cell("avg_trust_by_airline", 2, by_airline, F.col("airline"), "avg_trust", F.col("avg_trust"), F.lit(0.0)),
+        cell("top_complaint_countries", 3, by_country & has_negative, F.col("_country"), "complaints", n_negative,
+             n_negative),
+        cell("negative_reasons", 4, by_reason & F.col("negativereason").isNotNull(), F.col("negativereason"),
+             "count", F.col("n_rows"), F.col("n_rows")),
+    )).alias("c")).select("c.*").where(F.col("_keep"))
+    ranked = cells.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("chart", "series").orderBy(F.col("_k").desc(), F.col("label").asc_nulls_last())))
+    kept = ranked.where((F.col("chart") != "top_complaint_countries") | (F.col("_rank") <= top_n))
+    return kept.orderBy("_s", F.col("_k").desc(), F.col("label").asc_nulls_last(), "series").select(
         "chart", "label", "series", "value")

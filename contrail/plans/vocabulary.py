@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.text import clean_text
+from contrail.operators.partitioning import spread_rows
 from contrail.operators.sentiment import checked_broadcast, first_sense_lexicon, tokenize
 
 
 def clean_texts(j: DataFrame) -> DataFrame:
     """One row per judgment row: its id and the cleaned text."""
-    return j.select("judgment_id", clean_text(F.col("text")).alias("text_clean"))
+    return spread_rows(j.select("judgment_id", "text")).select(
+        "judgment_id", clean_text(F.col("text")).alias("text_clean"))
 
 
 def tokenize_texts(j: DataFrame) -> DataFrame:
