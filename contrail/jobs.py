@@ -134,6 +134,10 @@ def negative_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.negative_by_airline(_t(spark, tables_dir).judgments())
 
 
+def negative_share_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.negative_share_by_airline(_t(spark, tables_dir).judgments())
+
+
 def sentiment_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sentiment_matrix(reports.negative_by_airline(_t(spark, tables_dir).judgments()))
 
@@ -172,6 +176,10 @@ def post_majority_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crowd.post_majority_sentiment(_t(spark, tables_dir).judgments())
 
 
+def worker_majority_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crowd.worker_majority_agreement(_t(spark, tables_dir).judgments())
+
+
 def extract_gold_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.extract_gold_posts(_t(spark, tables_dir).judgments())
 

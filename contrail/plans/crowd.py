@@ -44,3 +44,27 @@ def post_majority_sentiment(j: DataFrame) -> DataFrame:
             .select("unit_id", F.col("n_judgments").cast("long").alias("n_judgments"), "label",
                     (F.col("count") / F.col("n_judgments")).cast("double").alias("label_share"))
             .orderBy("unit_id"))
+
+
+def worker_majority_agreement(j: DataFrame) -> DataFrame:
+    """Per work channel, how often a judgment agrees with its post's majority label.
+
+    Judgments are counted once per ``judgment_id``; rows without a label are left out, and the
+    majority label is that of :func:`post_majority_sentiment` (ties to the smallest label).
+    Counts are aggregated per (post, label, channel) before the majority label is joined, so
+    the join sees a few rows per post however many judgments a hot post has.
+    """
+    labelled = (j.where(F.col("airline_sentiment").isNotNull())
+                .select("judgment_id", "unit_id", F.col("_channel").alias("channel"),
+                        F.col("airline_sentiment").alias("label")).distinct())
+    per_channel = labelled.groupBy("unit_id", "label", "channel").agg(F.count(F.lit(1)).alias("n"))
+    per_label = per_channel.groupBy("unit_id", "label").agg(F.sum("n").alias("count"))
+    majority = mode_per_group(per_label, "unit_id", "label", name="majority").select("unit_id", "majority")
+    joined = per_channel.join(majority, "unit_id")
+    return (joined.groupBy("channel")
+            .agg(F.sum("n").cast("long").alias("n_judgments"),
+                 F.sum(F.when(F.col("label") == F.col("majority"), F.col("n")).otherwise(0)).cast("long")
+                 .alias("n_agree"))
+            .select("channel", "n_judgments", "n_agree",
+                    (F.col("n_agree") / F.col("n_judgments")).cast("double").alias("agreement"))
+            .orderBy(F.col("channel").asc_nulls_last()))

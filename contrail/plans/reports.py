@@ -225,6 +225,16 @@ def negative_by_airline(j: DataFrame) -> DataFrame:
         "airline", F.lit(NEGATIVE).alias("airline_sentiment"), "count")
 
 
+def negative_share_by_airline(j: DataFrame) -> DataFrame:
+    """Per airline, all judgments, the negative ones, and their share; highest share first."""
+    counts = j.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("n_judgments"),
+        F.count(F.when(F.col("airline_sentiment") == NEGATIVE, F.lit(1))).alias("n_negative"))
+    return counts.select("airline", "n_judgments", "n_negative",
+                         (F.col("n_negative") / F.col("n_judgments")).cast("double").alias("negative_share")
+                         ).orderBy(F.col("negative_share").desc(), F.col("airline").asc_nulls_last())
+
+
 def sentiment_matrix(counts: DataFrame) -> DataFrame:
     """Wide (airline, negative, neutral) form of a long (airline, airline_sentiment, count) table.
 
