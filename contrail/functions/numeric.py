@@ -24,9 +24,9 @@ def ceil_div(n: Column, size: int) -> Column:
     return F.call_function("div", n.cast("long") + F.lit(size - 1), F.lit(size).cast("long"))
 
 
-def _scaled_quotient(num: Column, den: Column, places: int) -> tuple[Column, Column, Column]:
-    """Floor, remainder and divisor of ``num * 10^places / den`` for non-negative integers."""
-    scale = 10 ** places
+def _scaled_quotient(num: Column, den: Column, places: int, factor: int = 1) -> tuple[Column, Column, Column]:
+    """Floor, remainder and divisor of ``factor * num * 10^places / den`` for non-negative integers."""
+    scale = factor * 10 ** places
     n = (num.cast("decimal(38,0)") * F.lit(scale).cast("decimal(38,0)")).cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
     # Decimal remainder is exact, and (n - r) / d is then an exact integer.
@@ -37,14 +37,14 @@ def _scaled_quotient(num: Column, den: Column, places: int) -> tuple[Column, Col
 
 def ratio_half_up(num: Column, den: Column, places: int = 2, factor: int = 1) -> Column:
     """``factor * num / den`` for non-negative counts, rounded half away from zero; null if den is 0."""
-    q, r, d = _scaled_quotient(num * F.lit(factor), den, places)
+    q, r, d = _scaled_quotient(num, den, places, factor)
     rounded = q + F.when(r * 2 >= d, 1).otherwise(0)
     return F.when(den > 0, (rounded / F.lit(10 ** places)).cast(PERCENT_TYPE if places == 2 else f"decimal(38,{places})"))
 
 
 def ratio_half_even(num: Column, den: Column, places: int = 2, factor: int = 1) -> Column:
     """``factor * num / den`` for non-negative counts, rounded half to even; null if den is 0."""
-    q, r, d = _scaled_quotient(num * F.lit(factor), den, places)
+    q, r, d = _scaled_quotient(num, den, places, factor)
     up = (r * 2 > d) | ((r * 2 == d) & (F.pmod(q, F.lit(2)) == 1))
     rounded = q + F.when(up, 1).otherwise(0)
     return F.when(den > 0, (rounded / F.lit(10 ** places)).cast(PERCENT_TYPE if places == 2 else f"decimal(38,{places})"))

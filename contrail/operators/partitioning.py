@@ -12,6 +12,9 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     task, however many cores there are. Text cleaning and tokenising cost far more than moving
     a row, so such inputs are spread round-robin first. A scan that already has enough
     partitions (any large table) is returned unchanged, without a shuffle.
+
+    Meant for scans and filters of scans: counting the partitions of a plan that holds a
+    shuffle would make adaptive execution run that shuffle early.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

@@ -180,7 +180,7 @@ def extract_gold_posts(j: DataFrame) -> DataFrame:
 def gold_post_accuracy(j: DataFrame, senses: DataFrame) -> DataFrame:
     """Classifier accuracy on the gold posts of the stored judgments."""
     posts = extract_gold_posts(j).withColumn("_k", F.struct("unit_id", "text", "airline_sentiment_gold"))
-    labelled = classify(posts, "_k", first_sense_lexicon(senses), carry=["airline_sentiment_gold"])
+    labelled = classify(posts, "_k", first_sense_lexicon(senses), carry=["airline_sentiment_gold"], spread=False)
     return labelled.agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count(F.when(F.col("sentiment_analysis") == F.col("airline_sentiment_gold"), F.lit(1))).alias("n_correct"),
