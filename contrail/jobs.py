@@ -158,6 +158,10 @@ def negative_reason_distribution(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.negative_reason_distribution(_t(spark, tables_dir).judgments())
 
 
+def daily_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_sentiment_trend(_t(spark, tables_dir).judgments())
+
+
 def distinct_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.distinct_airlines(_t(spark, tables_dir).judgments())
 
@@ -180,6 +184,10 @@ def worker_majority_agreement(spark: SparkSession, tables_dir: str) -> DataFrame
     return crowd.worker_majority_agreement(_t(spark, tables_dir).judgments())
 
 
+def trust_weighted_post_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crowd.trust_weighted_post_label(_t(spark, tables_dir).judgments())
+
+
 def extract_gold_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.extract_gold_posts(_t(spark, tables_dir).judgments())
 

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators.relational import mode_per_group
 
+# Sums of trust scores: the stored trust type widened to the largest exact precision.
+SUM_TRUST = T.DecimalType(38, 15)
+
 
 def worker_gold_accuracy(j: DataFrame) -> DataFrame:
     """Each worker's accuracy on gold questions; a gold label may list several accepted answers.
@@ -68,3 +72,26 @@ def worker_majority_agreement(j: DataFrame) -> DataFrame:
             .select("channel", "n_judgments", "n_agree",
                     (F.col("n_agree") / F.col("n_judgments")).cast("double").alias("agreement"))
             .orderBy(F.col("channel").asc_nulls_last()))
+
+
+def trust_weighted_post_label(j: DataFrame) -> DataFrame:
+    """Per post, the label whose judgments carry the largest sum of worker trust.
+
+    The trust-weighted counterpart of :func:`post_majority_sentiment`: each judgment (copies
+    counted once) adds its worker's trust to its label, a missing trust adds nothing, and ties
+    go to the smallest label. ``label_trust`` is the winner's sum, ``total_trust`` the post's,
+    both exact decimals; ``trust_share`` is their ratio, missing when the post carries no trust.
+    Sums run per (post, label) map-side first, so the mode is taken over a few rows per post.
+    """
+    labelled = (j.where(F.col("airline_sentiment").isNotNull())
+                .select("judgment_id", "unit_id", F.col("airline_sentiment").alias("label"), "_trust").distinct())
+    sums = labelled.groupBy("unit_id", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_trust"), F.lit(0).cast(SUM_TRUST)).alias("label_trust"))
+    totals = sums.groupBy("unit_id").agg(F.sum("n").cast("long").alias("n_judgments"),
+                                         F.sum("label_trust").alias("total_trust"))
+    top = mode_per_group(sums, "unit_id", "label", measure="label_trust")
+    share = F.when(F.col("total_trust") != 0, F.col("label_trust").cast("double") / F.col("total_trust").cast("double"))
+    return (top.join(totals, "unit_id")
+            .select("unit_id", "n_judgments", "label", F.col("label_trust").cast(SUM_TRUST).alias("label_trust"),
+                    F.col("total_trust").cast(SUM_TRUST).alias("total_trust"), share.alias("trust_share"))
+            .orderBy("unit_id"))

@@ -252,6 +252,28 @@ def sentiment_matrix_all_labels(j: DataFrame) -> DataFrame:
     return wide.orderBy(F.col("negative").desc(), F.col("airline").asc_nulls_last())
 
 
+def daily_label_counts(j: DataFrame) -> DataFrame:
+    """Per (airline, UTC day of ``created_at``): judgments of each exact label and all judgments.
+
+    One aggregate with conditional counts, combined map-side, so a hot airline or a busy day
+    costs one partial row per task before the shuffle. A judgment without ``created_at`` falls
+    on a missing day, which is a group of its own.
+    """
+    label_counts = [F.count(F.when(F.col("airline_sentiment") == lab, F.lit(1))).alias(lab)
+                    for lab in SENTIMENT_LABELS]
+    return (j.groupBy("airline", F.to_date("created_at").alias("day"))
+            .agg(*label_counts, F.count(F.lit(1)).alias("n_judgments")))
+
+
+def daily_sentiment_trend(j: DataFrame) -> DataFrame:
+    """Negative, neutral and positive judgments per airline per day, oldest day first.
+
+    ``n_judgments`` counts every judgment of the day, including other or missing labels, so
+    the three label columns need not add up to it.
+    """
+    return daily_label_counts(j).orderBy(F.col("day").asc_nulls_last(), F.col("airline").asc_nulls_last())
+
+
 def distinct_airlines(j: DataFrame) -> DataFrame:
     """The airline values among negative judgments, ascending with a missing airline last."""
     return distinct_values(_negative(j), "airline")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 
@@ -35,8 +36,10 @@ def norm(v):
         return ("d", str(v.normalize()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(norm(x) for x in v))
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return ("t", v.replace(tzinfo=None).isoformat())
+    if isinstance(v, datetime.date):
+        return ("t", v.isoformat())
     return ("v", v)
 
 
