@@ -69,6 +69,10 @@ def validate_upload_records(spark: SparkSession, tables_dir: str, store_dir: str
     return spark.read.parquet(target).select("source_path", "record_no", "problem")
 
 
+def ingest_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.ingest_file_report(_t(spark, tables_dir).csv_uploads())
+
+
 def ingest_judgment_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load every export into a judgments table (and quarantine), returning the loaded rows."""
     root = store_dir or shared_dir(spark, "ingest")
