@@ -88,8 +88,23 @@ def keyword_pattern(keywords: Iterable[str] = DELAY_KEYWORDS, whole_words: bool
 
 
 def mentions_any(col: Column, keywords: Iterable[str] = DELAY_KEYWORDS, whole_words: bool = False) -> Column:
-    """True when the text holds any keyword, ignoring case; a missing text never matches."""
-    return F.coalesce(col.rlike(keyword_pattern(keywords, whole_words)), F.lit(False))
+    """True when the text holds any keyword, ignoring case; a missing text never matches.
+
+    Case is compared the Unicode way (Java's ``(?iu)``). A text of ASCII characters only (as
+    many bytes as characters) matches exactly when its ASCII lower case contains a lower-cased
+    ASCII keyword, so such texts skip the regular expression, which is slower; texts with
+    other characters (where, say, 'ſ' matches 's') take the regular expression.
+    """
+    keywords = list(keywords)
+    regex = col.rlike(keyword_pattern(keywords, whole_words))
+    if whole_words or not all(k.isascii() for k in keywords):
+        return F.coalesce(regex, F.lit(False))
+    lowered = F.lower(col)
+    plain = F.lit(False)
+    for k in keywords:
+        plain = plain | lowered.contains(k.lower())
+    ascii_only = F.octet_length(col) == F.length(col)
+    return F.coalesce(F.when(ascii_only, plain).otherwise(regex), F.lit(False))
 
 
 def contains_any(col: Column, phrases: Iterable[str], whole_words: bool = False) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.numeric import decimal_mean_half_up, percent_half_up, round_half_up
 from contrail.functions.text import DELAY_KEYWORDS, mentions_any, strip_outer_whitespace
-from contrail.operators.partitioning import spread_rows
 from contrail.operators.relational import (
     approx_median_by,
     count_by,
@@ -48,10 +47,10 @@ def _mentioning(j: DataFrame, columns: Sequence[str], keywords: Sequence[str] =
                 whole_words: bool = False) -> DataFrame:
     """The listed columns of the judgments whose text mentions a keyword.
 
-    The regular expression is the costly part, so rows are spread over the cores first.
+    The test runs on the scan's own tasks: it costs about as much per row as moving the row,
+    so spreading a small scan over more cores first measured slower.
     """
-    rows = spread_rows(j.select(*dict.fromkeys([*columns, "text"])))
-    return rows.where(mentions_any(F.col("text"), keywords, whole_words)).select(*columns)
+    return j.where(mentions_any(F.col("text"), keywords, whole_words)).select(*columns)
 
 
 # --- delay mentions -------------------------------------------------------------------

@@ -81,3 +81,20 @@ def test_keywords_substring_and_whole_word(spark):
     whole = [r[0] for r in rows_of(df.select(mentions_any(F.col("text"), whole_words=True)))]
     assert sub == [True, True, False, False, True, False, True]
     assert whole == [True, False, False, False, False, False, True]
+
+
+def test_keyword_fast_path_agrees_with_unicode_case_insensitive_regex(spark, data_dir):
+    from contrail.functions.text import DELAY_KEYWORDS, keyword_pattern
+
+    # Made-up texts: ASCII in every case, letters that match ASCII ones only ignoring case the
+    # Unicode way (dotted and dotless i, long s, Kelvin sign), emoji, and a Turkish capital I.
+    odd = ["WAITING", "waıting", "WAİTING", "poſtponed", "KLATE", "Läte", "late\U0001f621",
+           "\U0001f621 held", "hÉld", "HELD", "", "dеlay", "DeLaY", "reſcheduled"]
+    made = spark.createDataFrame([(t,) for t in odd], "text string")
+    stored = spark.read.parquet(f"{data_dir}/sf0.01/judgments.parquet").select("text")
+    df = made.unionByName(stored)
+    slow = F.coalesce(F.col("text").rlike(keyword_pattern(DELAY_KEYWORDS)), F.lit(False))
+    differ = df.where(mentions_any(F.col("text")) != slow)
+    assert differ.count() == 0
+    assert [r[0] for r in rows_of(made.select(mentions_any(F.col("text"))))] == [
+        True, True, True, True, True, False, True, True, False, True, False, False, True, True]
