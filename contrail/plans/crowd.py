@@ -37,17 +37,19 @@ def post_majority_sentiment(j: DataFrame) -> DataFrame:
     """Per post, the label most of its judgments give (ties to the smallest) and its share.
 
     Counting is per (post, label) after dropping copies, so a hot post is combined map-side
-    like any other and the mode is taken over at most a few labels per post.
+    like any other; one more aggregate per post takes the total and the label with the
+    largest count (the minimum of (-count, label)), with no join back. A missing post id is a
+    post of its own, listed last.
     """
     labelled = (j.where(F.col("airline_sentiment").isNotNull())
                 .select("judgment_id", "unit_id", F.col("airline_sentiment").alias("label")).distinct())
     counts = labelled.groupBy("unit_id", "label").agg(F.count(F.lit(1)).alias("count"))
-    totals = counts.groupBy("unit_id").agg(F.sum("count").alias("n_judgments"))
-    top = mode_per_group(counts, "unit_id", "label")
-    return (top.join(totals, "unit_id")
-            .select("unit_id", F.col("n_judgments").cast("long").alias("n_judgments"), "label",
-                    (F.col("count") / F.col("n_judgments")).cast("double").alias("label_share"))
-            .orderBy("unit_id"))
+    per_post = counts.groupBy("unit_id").agg(
+        F.sum("count").cast("long").alias("n_judgments"),
+        F.min(F.struct((-F.col("count")).alias("neg"), F.col("label").alias("label"))).alias("_best"))
+    return (per_post.select("unit_id", "n_judgments", F.col("_best.label").alias("label"),
+                            ((-F.col("_best.neg")) / F.col("n_judgments")).cast("double").alias("label_share"))
+            .orderBy(F.col("unit_id").asc_nulls_last()))
 
 
 def worker_majority_agreement(j: DataFrame) -> DataFrame:
@@ -81,17 +83,18 @@ def trust_weighted_post_label(j: DataFrame) -> DataFrame:
     counted once) adds its worker's trust to its label, a missing trust adds nothing, and ties
     go to the smallest label. ``label_trust`` is the winner's sum, ``total_trust`` the post's,
     both exact decimals; ``trust_share`` is their ratio, missing when the post carries no trust.
-    Sums run per (post, label) map-side first, so the mode is taken over a few rows per post.
+    Sums run per (post, label) map-side first; one more aggregate per post takes the totals
+    and the winner together, with no join back. A missing post id is a post of its own.
     """
     labelled = (j.where(F.col("airline_sentiment").isNotNull())
                 .select("judgment_id", "unit_id", F.col("airline_sentiment").alias("label"), "_trust").distinct())
     sums = labelled.groupBy("unit_id", "label").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_trust"), F.lit(0).cast(SUM_TRUST)).alias("label_trust"))
-    totals = sums.groupBy("unit_id").agg(F.sum("n").cast("long").alias("n_judgments"),
-                                         F.sum("label_trust").alias("total_trust"))
-    top = mode_per_group(sums, "unit_id", "label", measure="label_trust")
-    share = F.when(F.col("total_trust") != 0, F.col("label_trust").cast("double") / F.col("total_trust").cast("double"))
-    return (top.join(totals, "unit_id")
-            .select("unit_id", "n_judgments", "label", F.col("label_trust").cast(SUM_TRUST).alias("label_trust"),
-                    F.col("total_trust").cast(SUM_TRUST).alias("total_trust"), share.alias("trust_share"))
-            .orderBy("unit_id"))
+    per_post = sums.groupBy("unit_id").agg(
+        F.sum("n").cast("long").alias("n_judgments"), F.sum("label_trust").alias("total_trust"),
+        F.min(F.struct((-F.col("label_trust")).alias("neg"), F.col("label").alias("label"))).alias("_best"))
+    label_trust = (-F.col("_best.neg")).cast(SUM_TRUST)
+    share = F.when(F.col("total_trust") != 0, label_trust.cast("double") / F.col("total_trust").cast("double"))
+    return (per_post.select("unit_id", "n_judgments", F.col("_best.label").alias("label"), label_trust.alias("label_trust"),
+                            F.col("total_trust").cast(SUM_TRUST).alias("total_trust"), share.alias("trust_share"))
+            .orderBy(F.col("unit_id").asc_nulls_last()))

@@ -36,3 +36,15 @@ def test_trust_weighted_post_label(spark):
 def test_majority_label_counts_each_judgment_once(spark):
     got = rows_of(crowd.post_majority_sentiment(crowd_rows(spark)))
     assert [(r[0], r[1], r[2]) for r in got] == [(1, 3, "negative"), (2, 3, "negative"), (3, 2, "negative")]
+
+
+def test_missing_post_id_is_a_post_of_its_own(spark):
+    # Invented judgments: two without a post id, one of a real post.
+    df = judgments_df(spark, [
+        {"judgment_id": 1, "unit_id": None, "airline_sentiment": "neutral", "_trust": Decimal("0.2")},
+        {"judgment_id": 2, "unit_id": None, "airline_sentiment": "neutral", "_trust": Decimal("0.3")},
+        {"judgment_id": 3, "unit_id": 5, "airline_sentiment": "positive", "_trust": Decimal("0.9")},
+    ])
+    assert rows_of(crowd.post_majority_sentiment(df)) == [(5, 1, "positive", 1.0), (None, 2, "neutral", 1.0)]
+    assert [r[:5] for r in rows_of(crowd.trust_weighted_post_label(df))] == [
+        (5, 1, "positive", Decimal("0.9"), Decimal("0.9")), (None, 2, "neutral", Decimal("0.5"), Decimal("0.5"))]
