@@ -15,11 +15,12 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from contrail.llm.token_cache import ChunkCache
 from contrail.llm.words import slices
@@ -108,11 +109,18 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     A column that already has the name ``ids_col`` is replaced.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(texts):
-        return pd.Series(_bpe(tokenizer_json).encode_batch(texts.fillna("").tolist()), dtype=object)
+    kept = docs.drop(ids_col)
 
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _bpe(tokenizer_json)
+        for batch in batches:
+            for at, texts in slices(batch[text_col], 1_000_000):
+                coded = bpe.chunks.of_texts([text or "" for text in texts.to_pylist()])
+                offsets = np.cumsum([0, *[len(ids) // 4 for ids in coded]], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(coded), np.int32))
+                yield pa.record_batch([*batch.slice(at, len(texts)).columns, lists], names=[*batch.schema.names, ids_col])
+
+    return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
 def round_trip(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,7 +132,7 @@ def round_trip(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", tex
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(tokenizer_json)
         for batch in batches:
-            for at, texts in slices(batch["text"]):
+            for at, texts in slices(batch["text"], 1_000_000):
                 rows = []
                 for ids in bpe.encode_batch([text or "" for text in texts.to_pylist()]):
                     listed = ",".join(map(bpe.decimals.__getitem__, ids))
