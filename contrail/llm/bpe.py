@@ -22,20 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from contrail.llm.token_cache import ChunkCache
+from contrail.llm.token_cache import ChunkCache, byte_letters
 from contrail.llm.words import slices
 
 #: The split pattern of the byte-level vocabulary.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
-def byte_letters() -> list[str]:
-    """The printable letter by which the vocabulary writes each byte: itself if printable, else from U+0100 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return [chr(b) if b in shown else chr(0x100 + hidden.index(b)) for b in range(256)]
-
-
 class Bpe:
     """Encoder and decoder of one vocabulary, from the text of its ``tokenizer.json``."""
 

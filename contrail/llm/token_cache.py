@@ -21,6 +21,13 @@ def chunks(text: str) -> list[str]:
     return parts[:1] + [" " + part for part in parts[1:]]
 
 
+def byte_letters() -> list[str]:
+    """The printable letter by which the vocabulary writes each byte: itself if printable, else from U+0100 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return [chr(b) if b in shown else chr(0x100 + hidden.index(b)) for b in range(256)]
+
+
 #: Marks that always part from a letter before them.
 MARKS = ".,;:!?|*#$&%()-"
 
@@ -47,8 +54,8 @@ class ChunkCache(dict):
         if len(self) > self.most:
             self.clear()
             self[""] = b""
-        new = {chunk: part_marks(chunk) for chunk in set().union(*split) - self.keys()}
-        parts = list({part for both in new.values() for part in both} - self.keys())
+        new = {chunk: part_marks(chunk) for chunk in set().union(*split) if chunk not in self}
+        parts = list({part for both in new.values() for part in both if part not in self})
         self.update(zip(parts, self.encode(parts), strict=True))
         self.update((chunk, self[word] + self[marks]) for chunk, (word, marks) in new.items())
         return [b"".join(map(self.__getitem__, parts)) for parts in split]

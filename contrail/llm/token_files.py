@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.token_cache import ChunkCache
+from contrail.llm.token_cache import ChunkCache, byte_letters
 from contrail.llm.words import slices
 
 BLOCKS = "part int, block int, bits int, start long, n_tokens long, doc_ids array<long>, offsets array<long>, packed binary"
@@ -37,25 +38,18 @@ def _chunk_ids(tokenizer_json: str) -> ChunkCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    opens = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
-    for token, number in tokenizer.get_vocab().items():
-        opens[number] = token[0] == "Ġ"  # how byte-level vocabularies write a space
-
-    def ids(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    model, letters = tokenizer.model, dict(enumerate(byte_letters()))
 
     def encode(new: list[str]) -> Iterator[bytes]:
-        """Chunks with one space, at their start, are encoded 50 at a time and parted at that space."""
-        plain = [c for c in new if len(c) > 1 and c[0] == " " and not c[1].isspace() and " " not in c[1:]]
-        found = {}
-        for i in range(0, len(plain), 50):
-            some = plain[i : i + 50]
-            all_ids = ids("".join(some))
-            raw, cuts = all_ids.tobytes(), [*(np.flatnonzero(opens[all_ids]) * 4).tolist(), len(all_ids) * 4]
-            found.update((c, raw[a:b]) for c, a, b in zip(some, cuts[:-1], cuts[1:], strict=True))
-        return (found[c] if c in found else ids(c).tobytes() for c in new)
-
-    return ChunkCache(encode)
+        """A space and letters are one piece for the model; the tokenizer cuts anything else itself."""
+        for chunk in new:
+            if chunk[:1] == " " and chunk[1:].isalpha():
+                ids = [token.id for token in model.tokenize(chunk.encode().decode("latin-1").translate(letters))]
+            else:
+                ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+            yield array("I", ids).tobytes()
+
+    return ChunkCache(encode, 900_000)
 
 
 def bits_for(vocabulary: int) -> int:
