@@ -49,7 +49,7 @@ def _chunk_ids(tokenizer_json: str) -> ChunkCache:
                 ids = tokenizer.encode(chunk, add_special_tokens=False).ids
             yield array("I", ids).tobytes()
 
-    return ChunkCache(encode, 900_000)
+    return ChunkCache(encode, 1_500_000)
 
 
 def bits_for(vocabulary: int) -> int:
