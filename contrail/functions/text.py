@@ -79,11 +79,14 @@ def _alternation(words: Iterable[str]) -> str:
 
 
 def keyword_pattern(keywords: Iterable[str] = DELAY_KEYWORDS, whole_words: bool = False,
-                    ignore_case: bool = True) -> str:
-    """A Java regular expression matching any keyword, optionally only as a whole word."""
+                    ignore_case: bool = True, letters: str = WORD_CHARS) -> str:
+    """A Java regular expression matching any keyword, optionally only as a whole word.
+
+    A whole word has none of ``letters`` on either side.
+    """
     body = f"(?:{_alternation(keywords)})"
     if whole_words:
-        body = f"(?<![{WORD_CHARS}]){body}(?![{WORD_CHARS}])"
+        body = f"(?<![{letters}]){body}(?![{letters}])"
     return ("(?iu)" if ignore_case else "") + body
 
 
@@ -96,7 +99,8 @@ def mentions_any(col: Column, keywords: Iterable[str] = DELAY_KEYWORDS, whole_wo
     other characters (where, say, 'ſ' matches 's') take the regular expression.
     """
     keywords = list(keywords)
-    regex = col.rlike(keyword_pattern(keywords, whole_words))
+    # '²' and '½' are numbers but no digits, so they may touch a keyword
+    regex = col.rlike(keyword_pattern(keywords, whole_words, letters=r"\p{L}\p{Nd}_"))
     if whole_words or not all(k.isascii() for k in keywords):
         return F.coalesce(regex, F.lit(False))
     lowered = F.lower(col)

@@ -11,7 +11,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from contrail.operators.relational import paginate
 from contrail.plans import crowd, ingest, reports, scoring, vocabulary
 from contrail.schema import JUDGMENTS
 from contrail.session import shared_dir
@@ -278,7 +280,10 @@ def result_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_page(spark: SparkSession, tables_dir: str, page: int = 1, per_page: int = 20) -> DataFrame:
-    return scoring.result_page(_scored(spark, tables_dir), page, per_page)
+    # only the posts of the page are scored
+    t = _t(spark, tables_dir)
+    shown = paginate(t.gold_tweets(), [F.col("row_id").asc()], page, per_page)
+    return scoring.result_page(scoring.score_results(shown, t.senses()), 1, per_page)
 
 
 def results_page_view(spark: SparkSession, tables_dir: str, page: int = 1, per_page: int = 20,
@@ -288,6 +293,10 @@ def results_page_view(spark: SparkSession, tables_dir: str, page: int = 1, per_p
     return scoring.results_page_view(stored, page, per_page)
 
 
+def annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crowd.annotator_agreement(_t(spark, tables_dir).judgments())
+
+
 def classifier_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.classifier_confusion(_scored(spark, tables_dir))
 

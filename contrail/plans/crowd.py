@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.relational import mode_per_group
+from contrail.plans.reports import SENTIMENT_LABELS
 
 # Sums of trust scores: the stored trust type widened to the largest exact precision.
 SUM_TRUST = T.DecimalType(38, 15)
@@ -98,3 +99,25 @@ def trust_weighted_post_label(j: DataFrame) -> DataFrame:
     return (per_post.select("unit_id", "n_judgments", F.col("_best.label").alias("label"), label_trust.alias("label_trust"),
                             F.col("total_trust").cast(SUM_TRUST).alias("total_trust"), share.alias("trust_share"))
             .orderBy(F.col("unit_id").asc_nulls_last()))
+
+
+def annotator_agreement(j: DataFrame) -> DataFrame:
+    """Krippendorff's alpha of the workers' labels per airline: 1 is full agreement, 0 is chance.
+
+    Copies of a judgment count once, only the three exact labels count, and only posts with two
+    or more judgments. Disagreeing pairs follow from label counts, so no pairs are formed.
+    ``alpha`` is missing where no two judgments could disagree.
+    """
+    label = F.col("airline_sentiment")
+    labelled = j.where(label.isin(*SENTIMENT_LABELS)).select("judgment_id", "airline", "unit_id", "airline_sentiment").distinct()
+    counts = [F.count(F.when(label == name, 1)).alias(name) for name in SENTIMENT_LABELS]
+    posts = labelled.groupBy("airline", "unit_id").agg(F.count("*").alias("m"), *counts)
+    different = lambda total: total * total - sum(F.col(name) * F.col(name) for name in SENTIMENT_LABELS)
+    shared = F.col("m") > 1
+    apart = F.sum(F.when(shared, different(F.col("m")) / (F.col("m") - 1))).alias("apart")
+    sums = [F.coalesce(F.sum(F.when(shared, F.col(name))), F.lit(0)).alias(name) for name in SENTIMENT_LABELS]
+    totals = posts.groupBy("airline").agg(F.count(F.when(shared, 1)).alias("n_posts"), apart, *sums)
+    n = sum(F.col(name) for name in SENTIMENT_LABELS)
+    expected = different(F.col("n_judgments")) / (F.col("n_judgments") - 1)
+    alpha = F.when(different(F.col("n_judgments")) > 0, F.round(1 - F.col("apart") / expected, 6))
+    return totals.withColumn("n_judgments", n).select("airline", "n_posts", "n_judgments", alpha.alias("alpha"))

@@ -2,6 +2,6 @@
 SELECT airline, count(*) AS count
 FROM judgments
 WHERE regexp_matches(text,
-  '(^|[^\p{L}\p{N}_])(delay|delayed|waiting|postponed|canceled|late|rescheduled|held|deferred)([^\p{L}\p{N}_]|$)', 'i')
+  '(^|[^\p{L}\p{Nd}_])(delay|delayed|waiting|postponed|canceled|late|rescheduled|held|deferred)([^\p{L}\p{Nd}_]|$)', 'i')
 GROUP BY airline
 ORDER BY count DESC, airline ASC NULLS LAST

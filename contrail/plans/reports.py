@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.numeric import decimal_mean_half_up, percent_half_up, round_half_up
@@ -251,6 +251,11 @@ def sentiment_matrix_all_labels(j: DataFrame) -> DataFrame:
     return wide.orderBy(F.col("negative").desc(), F.col("airline").asc_nulls_last())
 
 
+def utc_day(at: Column) -> Column:
+    """The UTC day of a time, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(at) / 86_400_000_000).cast("int"))
+
+
 def daily_label_counts(j: DataFrame) -> DataFrame:
     """Per (airline, UTC day of ``created_at``): judgments of each exact label and all judgments.
 
@@ -260,7 +265,7 @@ def daily_label_counts(j: DataFrame) -> DataFrame:
     """
     label_counts = [F.count(F.when(F.col("airline_sentiment") == lab, F.lit(1))).alias(lab)
                     for lab in SENTIMENT_LABELS]
-    return (j.groupBy("airline", F.to_date("created_at").alias("day"))
+    return (j.groupBy("airline", utc_day(F.col("created_at")).alias("day"))
             .agg(*label_counts, F.count(F.lit(1)).alias("n_judgments")))
 
 

@@ -7,6 +7,7 @@ an executor. Only when it is unset (a local run) does :func:`shared_dir` choose
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,11 +36,17 @@ def build_session(master: str | None = None, app_name: str = "contrail", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a local folder only when unset."""
+    """The shared checkpoint folder of the session.
+
+    Only a session whose executors run on this machine may do without the setting; it gets a
+    temporary folder. On a cluster each executor would write to its own disk, so that is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not configured and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = configured or tempfile.mkdtemp(prefix="contrail-checkpoint-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()

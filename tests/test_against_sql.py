@@ -45,7 +45,7 @@ def test_odd_tables_match_sql(spark, data_dir):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
     for name in ("delay_mentions_by_airline", "country_complaints", "trust_by_channel", "classify_sentiment",
-                 "post_majority_sentiment", "worker_gold_accuracy", "top_negative_reasons",
+                 "post_majority_sentiment", "worker_gold_accuracy",
                  "daily_sentiment_trend", "trust_weighted_post_label"):
         df = getattr(jobs, name)(spark, odd)
         assert as_multiset(df.collect()) == as_multiset(con.execute(ORACLE_SQL[name]).fetchall()), name

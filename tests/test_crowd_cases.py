@@ -48,3 +48,13 @@ def test_missing_post_id_is_a_post_of_its_own(spark):
     assert rows_of(crowd.post_majority_sentiment(df)) == [(5, 1, "positive", 1.0), (None, 2, "neutral", 1.0)]
     assert [r[:5] for r in rows_of(crowd.trust_weighted_post_label(df))] == [
         (5, 1, "positive", Decimal("0.9"), Decimal("0.9")), (None, 2, "neutral", Decimal("0.5"), Decimal("0.5"))]
+
+
+def test_agreement_beyond_chance(spark):
+    from contrail.plans.crowd import annotator_agreement
+
+    # Made-up labels: post 1 has two that agree and one that doesn't, post 2 two that agree.
+    labels = [(1, "negative"), (1, "negative"), (1, "neutral"), (2, "neutral"), (2, "neutral"), (3, "positive")]
+    rows = [{"unit_id": unit, "airline": "A", "airline_sentiment": label} for unit, label in labels]
+    # pairs that differ: 4 in post 1, so 4 / 2 = 2; among all five labels 2 * 2 * 3 = 12, so 12 / 4 = 3
+    assert rows_of(annotator_agreement(judgments_df(spark, rows))) == [("A", 2, 5, 0.333333)]
