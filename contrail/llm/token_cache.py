@@ -44,7 +44,7 @@ class ChunkCache(dict):
     Holds about ``most`` chunks besides those of the texts at hand, then starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 150_000):
         super().__init__({"": b""})
         self.encode, self.most = encode, most
 
