@@ -38,10 +38,13 @@ class Bpe:
         as_byte = {letter: byte for byte, letter in enumerate(letters)}
         vocabulary = stored["model"]["vocab"]
         self.byte_ids = [vocabulary[letter] for letter in letters]
-        self.merges = {}
+        #: Ids are below ``base - 1``, which stands for the end of a piece; a pair is one number to base ``base``.
+        self.base = max(vocabulary.values()) + 2
+        self.ranks, self.merged = {}, []
         for rank, merge in enumerate(stored["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
+            self.ranks[vocabulary[left] * self.base + vocabulary[right]] = rank
+            self.merged.append(vocabulary[left + right])
         self.strings = {number: bytes(as_byte[letter] for letter in token) for token, number in vocabulary.items()}
         self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self.strings |= {number: content.encode() for content, number in self.special.items()}
@@ -52,24 +55,28 @@ class Bpe:
     def merge(self, piece: str) -> list[int]:
         """Ids of one piece of the split pattern."""
         ids = [self.byte_ids[byte] for byte in piece.encode()]
-        after, before = [*range(1, len(ids)), -1], list(range(-1, len(ids) - 1))
-        merges = self.merges
-        queue = [(*merges[pair], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        queue = [(rank, at, pair, merged) for rank, merged, at, pair in queue]
+        n, base, rank_of = len(ids), self.base, self.ranks.get
+        # The end mark is also what stands before the first symbol, as ids[-1]; it merges with nothing.
+        ids.append(base - 1)
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        # An entry is rank * n + position, so entries order by rank, then from left to right.
+        queue = [rank * n + at for at in range(n) if (rank := rank_of(ids[at] * base + ids[at + 1])) is not None]
         heapq.heapify(queue)
         while queue:
-            _, at, pair, merged = heapq.heappop(queue)
+            rank, at = divmod(heapq.heappop(queue), n)
             right = after[at]
-            if right < 0 or (ids[at], ids[right]) != pair:
+            if rank_of(ids[at] * base + ids[right]) != rank:
                 continue  # one of the two has merged since
-            ids[at], ids[right] = merged, -1
+            ids[at] = merged = self.merged[rank]
+            ids[right] = -1
             after[at] = beyond = after[right]
-            if beyond >= 0:
-                before[beyond] = at
-            for left, other in ((before[at], at), (at, beyond)):
-                if left >= 0 and other >= 0 and (new := merges.get((ids[left], ids[other]))):
-                    heapq.heappush(queue, (new[0], left, (ids[left], ids[other]), new[1]))
-        return [number for number in ids if number >= 0]
+            before[beyond] = at
+            left = before[at]
+            if (rank := rank_of(ids[left] * base + merged)) is not None:
+                heapq.heappush(queue, rank * n + left)
+            if (rank := rank_of(merged * base + ids[beyond])) is not None:
+                heapq.heappush(queue, rank * n + at)
+        return [number for number in ids[:n] if number >= 0]
 
     def encode_chunk(self, chunk: str) -> list[int]:
         """Ids of a chunk of text, in which special tokens stand for themselves."""
@@ -80,6 +87,8 @@ class Bpe:
         return ids + self._plain(chunk[done:])
 
     def _plain(self, text: str) -> list[int]:
+        if text[text[:1] == " " :].isalpha():
+            return self.merge(text)
         return [number for piece in PIECES.findall(text) for number in self.merge(piece)]
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:

@@ -28,14 +28,24 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(0x100 + hidden.index(b)) for b in range(256)]
 
 
+#: A single line end between other characters, which is always cut out alone.
+LINE_END = re.compile(r"(?<=\S)(\n)(?=\S)")
 #: Marks that always part from a letter before them.
 MARKS = ".,;:!?|*#$&%()-"
 
 
-def part_marks(chunk: str) -> tuple[str, str]:
-    """A chunk without the marks at its end, and the marks; cut only where a tokenizer cuts as well."""
-    word = chunk.rstrip(MARKS)
-    return (word, chunk[len(word) :]) if word[-1:].isalpha() else (chunk, "")
+def parts_of(chunk: str) -> list[str]:
+    """Smaller parts of a chunk that repeat more: its lines, line ends, and the marks after a word.
+
+    Cut only where a tokenizer cuts as well.
+    """
+    if "\n" not in chunk and chunk[-1:].isalpha():
+        return [chunk]
+    found = []
+    for part in LINE_END.split(chunk):
+        word = part.rstrip(MARKS)
+        found += (word, part[len(word) :]) if word[-1:].isalpha() else (part,)
+    return found
 
 
 class ChunkCache(dict):
@@ -44,7 +54,7 @@ class ChunkCache(dict):
     Holds about ``most`` chunks besides those of the texts at hand, then starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 150_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 600_000):
         super().__init__({"": b""})
         self.encode, self.most = encode, most
 
@@ -54,8 +64,8 @@ class ChunkCache(dict):
         if len(self) > self.most:
             self.clear()
             self[""] = b""
-        new = {chunk: part_marks(chunk) for chunk in set().union(*split) if chunk not in self}
-        parts = list({part for both in new.values() for part in both if part not in self})
+        new = {chunk: parts_of(chunk) for chunk in set().union(*split) if chunk not in self}
+        parts = list({part for some in new.values() for part in some if part not in self})
         self.update(zip(parts, self.encode(parts), strict=True))
-        self.update((chunk, self[word] + self[marks]) for chunk, (word, marks) in new.items())
+        self.update((chunk, b"".join(map(self.__getitem__, some))) for chunk, some in new.items())
         return [b"".join(map(self.__getitem__, parts)) for parts in split]
