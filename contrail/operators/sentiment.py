@@ -108,7 +108,9 @@ def lexicon_votes(df: DataFrame, key: str | Sequence[str], lexicon: DataFrame, t
                   carry: Sequence[str] = (), cleaned: bool = False) -> DataFrame:
     """Per row: the exact sum and the number of known-token occurrences (0 and 0 when none).
 
-    ``key`` must identify rows uniquely; ``carry`` columns are passed through unchanged.
+    ``key`` must identify rows uniquely; ``carry`` columns are passed through unchanged. They
+    go with every token and are grouped by, which lets Spark aggregate by hash without sorting
+    the tokens, so carry short columns only and join long texts back by key.
     ``cleaned`` says the text column already holds cleaned text. Rows without tokens are
     kept by an outer explode, then grouped back by the key.
     """
@@ -117,8 +119,7 @@ def lexicon_votes(df: DataFrame, key: str | Sequence[str], lexicon: DataFrame, t
     clean = F.col(text_col) if cleaned else clean_text(F.col(text_col))
     exploded = df.select(*keys, *carry, F.explode_outer(tokens_of(clean)).alias("word"))
     scored = exploded.join(checked_broadcast(lexicon), "word", "left")
-    return scored.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in carry],
+    return scored.groupBy(*keys, *carry).agg(
         F.coalesce(F.sum("score"), F.lit(0)).cast(SUM_TYPE).alias("lexicon_score"),
         F.count("score").alias("lexicon_count"))
 

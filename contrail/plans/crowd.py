@@ -40,7 +40,7 @@ def post_majority_sentiment(j: DataFrame) -> DataFrame:
     Counting is per (post, label) after dropping copies, so a hot post is combined map-side
     like any other; one more aggregate per post takes the total and the label with the
     largest count (the minimum of (-count, label)), with no join back. A missing post id is a
-    post of its own, listed last.
+    post of its own. Rows come in no order.
     """
     labelled = (j.where(F.col("airline_sentiment").isNotNull())
                 .select("judgment_id", "unit_id", F.col("airline_sentiment").alias("label")).distinct())
@@ -49,8 +49,7 @@ def post_majority_sentiment(j: DataFrame) -> DataFrame:
         F.sum("count").cast("long").alias("n_judgments"),
         F.min(F.struct((-F.col("count")).alias("neg"), F.col("label").alias("label"))).alias("_best"))
     return (per_post.select("unit_id", "n_judgments", F.col("_best.label").alias("label"),
-                            ((-F.col("_best.neg")) / F.col("n_judgments")).cast("double").alias("label_share"))
-            .orderBy(F.col("unit_id").asc_nulls_last()))
+                            ((-F.col("_best.neg")) / F.col("n_judgments")).cast("double").alias("label_share")))
 
 
 def worker_majority_agreement(j: DataFrame) -> DataFrame:
@@ -97,8 +96,7 @@ def trust_weighted_post_label(j: DataFrame) -> DataFrame:
     label_trust = (-F.col("_best.neg")).cast(SUM_TRUST)
     share = F.when(F.col("total_trust") != 0, label_trust.cast("double") / F.col("total_trust").cast("double"))
     return (per_post.select("unit_id", "n_judgments", F.col("_best.label").alias("label"), label_trust.alias("label_trust"),
-                            F.col("total_trust").cast(SUM_TRUST).alias("total_trust"), share.alias("trust_share"))
-            .orderBy(F.col("unit_id").asc_nulls_last()))
+                            F.col("total_trust").cast(SUM_TRUST).alias("total_trust"), share.alias("trust_share")))
 
 
 def annotator_agreement(j: DataFrame) -> DataFrame:

@@ -144,8 +144,10 @@ def country_complaints_from_counts(reason_counts: DataFrame) -> DataFrame:
     are two rows both shown 'USA'; each row takes the top reason of the raw country equal to
     its trimmed label. The share is of the total over the kept countries.
     """
-    per_country = (reason_counts.where(~F.col("_country").isin(*COUNTRY_PLACEHOLDERS))
-                   .groupBy("_country").agg(F.sum("count").cast("long").alias("complaint_count")))
+    # Placeholders are left out of the sum, not filtered before it, so that both uses share one scan.
+    counted = F.when(~F.col("_country").isin(*COUNTRY_PLACEHOLDERS), F.col("count"))
+    per_country = (reason_counts.groupBy("_country").agg(F.sum(counted).cast("long").alias("complaint_count"))
+                   .where(F.col("complaint_count").isNotNull()))
     total = per_country.agg(F.sum("complaint_count")).scalar()
     top = mode_per_group(reason_counts, "_country", "negativereason", name="top_reason").select(
         F.col("_country").alias("_raw"), "top_reason")

@@ -57,8 +57,8 @@ def gold_phrase_votes(gold: DataFrame, whole_words: bool = False) -> DataFrame:
 def score_results(gold: DataFrame, senses: DataFrame) -> DataFrame:
     """The results rows for the gold posts, lazily: label and correctness of each post."""
     labelled = classify(gold, "row_id", first_sense_lexicon(senses),
-                        carry=["text", "airline_sentiment_gold"])
-    return labelled.select(
+                        carry=["airline_sentiment_gold"])
+    return labelled.join(gold.select("row_id", "text"), "row_id").select(
         "row_id", "text", "sentiment_analysis", "airline_sentiment_gold",
         match_flag(F.col("sentiment_analysis"), F.col("airline_sentiment_gold")).alias("accuracy_score"))
 
@@ -179,7 +179,7 @@ def extract_gold_posts(j: DataFrame) -> DataFrame:
 
 def gold_post_accuracy(j: DataFrame, senses: DataFrame) -> DataFrame:
     """Classifier accuracy on the gold posts of the stored judgments."""
-    posts = extract_gold_posts(j).withColumn("_k", F.struct("unit_id", "text", "airline_sentiment_gold"))
+    posts = extract_gold_posts(j).withColumn("_k", F.struct("unit_id", F.sha2("text", 256), "airline_sentiment_gold"))
     labelled = classify(posts, "_k", first_sense_lexicon(senses), carry=["airline_sentiment_gold"], spread=False)
     return labelled.agg(
         F.count(F.lit(1)).alias("n_posts"),

@@ -29,6 +29,16 @@ JUDGMENTS = T.StructType(
     ]
 )
 
+#: What Spark's ``binaryFile`` source yields; a stream needs it declared.
+RAW_FILES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 CSV_UPLOADS = T.StructType(
     [
         T.StructField("path", T.StringType()),

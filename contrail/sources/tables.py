@@ -7,6 +7,7 @@ holds one ``<name>.parquet`` per table.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +24,26 @@ def _strip_nullability(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
+def _merged(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with the schema of all its files, whose footers the executors read."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path)
+    except Py4JJavaError as error:  # the merge fails with an error that PySpark leaves as it is
+        if "CANNOT_MERGE" in str(error.java_exception):
+            raise SchemaMismatch(f"{path}: files differ in the type of a column: {error.java_exception}") from error
+        raise
+
+
 def read_table(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Scan a stored table and return exactly the declared columns, in declared order.
 
     The stored schema must carry every declared column with the declared type; otherwise the
-    scan fails instead of yielding nulls. Extra stored columns are not read.
+    scan fails instead of yielding nulls. Files of one table may not hold a column with
+    different types. Extra stored columns are not read.
     """
     stored = spark.read.format(fmt).load(path)
+    if fmt == "parquet" and len(stored.inputFiles()) > 1:
+        stored = _merged(spark, path)
     found = {f.name: f.dataType for f in stored.schema.fields}
     problems = []
     for field in declared.fields:
@@ -72,6 +86,12 @@ def read_judgments(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, S.JUDGMENTS)
 
 
+def read_export_files(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFrame:
+    """Raw export files of a folder, one row each, in the form that every upload job takes."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    return files.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
 def with_row_key(df: DataFrame, name: str = "_row_key") -> DataFrame:
     """Add a key that is unique and stable for every stored row of a file-based scan.
 

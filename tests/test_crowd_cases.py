@@ -45,9 +45,11 @@ def test_missing_post_id_is_a_post_of_its_own(spark):
         {"judgment_id": 2, "unit_id": None, "airline_sentiment": "neutral", "_trust": Decimal("0.3")},
         {"judgment_id": 3, "unit_id": 5, "airline_sentiment": "positive", "_trust": Decimal("0.9")},
     ])
-    assert rows_of(crowd.post_majority_sentiment(df)) == [(5, 1, "positive", 1.0), (None, 2, "neutral", 1.0)]
-    assert [r[:5] for r in rows_of(crowd.trust_weighted_post_label(df))] == [
-        (5, 1, "positive", Decimal("0.9"), Decimal("0.9")), (None, 2, "neutral", Decimal("0.5"), Decimal("0.5"))]
+    got = rows_of(crowd.post_majority_sentiment(df))
+    assert len(got) == 2 and set(got) == {(5, 1, "positive", 1.0), (None, 2, "neutral", 1.0)}
+    got = [r[:5] for r in rows_of(crowd.trust_weighted_post_label(df))]
+    assert len(got) == 2 and set(got) == {
+        (5, 1, "positive", Decimal("0.9"), Decimal("0.9")), (None, 2, "neutral", Decimal("0.5"), Decimal("0.5"))}
 
 
 def test_agreement_beyond_chance(spark):

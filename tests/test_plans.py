@@ -54,3 +54,15 @@ def test_pages_scan_once(spark, tables):
     for name in ("delay_page", "detail_charts_page"):
         scans = re.findall(r"^\(\d+\) Scan parquet", plan_of(getattr(jobs, name)(spark, tables)), re.M)
         assert len(scans) == 1, name
+
+
+def test_country_complaints_aggregate_one_scan_for_both_uses(spark, tables):
+    df = jobs.country_complaints(spark, tables)
+    filters = set(re.findall(r"PushedFilters: (\[.*_country.*\])", plan_of(df)))
+    assert len(filters) == 1
+
+
+@pytest.mark.parametrize("name", ["classify_judgments", "classifier_crowd_agreement_by_airline",
+                                  "classifier_confusion", "gold_post_accuracy"])
+def test_classifier_aggregates_tokens_without_sorting(spark, tables, name):
+    assert "SortAggregate" not in plan_of(getattr(jobs, name)(spark, tables))
