@@ -32,7 +32,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 class Bpe:
     """Encoder and decoder of one vocabulary, from the text of its ``tokenizer.json``."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, most_chunks: int = 150_000):
         stored = json.loads(tokenizer_json)
         letters = byte_letters()
         as_byte = {letter: byte for byte, letter in enumerate(letters)}
@@ -50,7 +50,7 @@ class Bpe:
         self.strings |= {number: content.encode() for content, number in self.special.items()}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.decimals = [str(number) for number in range(max(self.strings) + 1)]
-        self.chunks = ChunkCache(lambda new: (array("I", self.encode_chunk(chunk)).tobytes() for chunk in new))
+        self.chunks = ChunkCache(lambda new: (array("I", self.encode_chunk(chunk)).tobytes() for chunk in new), most_chunks)
 
     def merge(self, piece: str) -> list[int]:
         """Ids of one piece of the split pattern."""
@@ -101,20 +101,21 @@ class Bpe:
 
 
 @lru_cache(maxsize=1)
-def _bpe(tokenizer_json: str) -> Bpe:
-    return Bpe(tokenizer_json)
+def _bpe(tokenizer_json: str, most_chunks: int) -> Bpe:
+    return Bpe(tokenizer_json, most_chunks)
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_col: str = "token_ids", most_chunks: int = 150_000) -> DataFrame:
     """The documents with the ids of each whole text; null and empty texts get an empty list.
 
-    A column that already has the name ``ids_col`` is replaced.
+    A column that already has the name ``ids_col`` is replaced. A task remembers the ids of about
+    ``most_chunks`` chunks; more cost memory beside the documents and save time.
     """
 
     kept = docs.drop(ids_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _bpe(tokenizer_json)
+        bpe = _bpe(tokenizer_json, most_chunks)
         for batch in batches:
             for at, texts in slices(batch[text_col], 1_000_000):
                 coded = bpe.chunks.of_texts([text or "" for text in texts.to_pylist()])
@@ -125,14 +126,14 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
-def round_trip(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", most_chunks: int = 600_000) -> DataFrame:
     """Encode and decode every whole text: ``id_col``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``.
 
     ``ids_sha256`` is that of the decimal ids joined by commas. Null and empty texts have no ids.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _bpe(tokenizer_json)
+        bpe = _bpe(tokenizer_json, most_chunks)
         for batch in batches:
             for at, texts in slices(batch["text"], 1_000_000):
                 rows = []
