@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,39 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(labels.select("id", "label"), "id", "left").select("id", F.coalesce("label", "id").alias("component_id"))
 
 
+def bucket_links(rows: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links ``a``, ``b`` that connect whatever rows sharing a ``bucket`` can be connected by confirmed pairs.
+
+    ``rows`` has distinct pairs of ``id`` and ``bucket``; ``confirm`` keeps those of the pairs
+    ``a`` < ``b`` that are links. In every round some members of a bucket are its centres: they
+    are compared with all members outside their component and then leave the bucket, which is
+    done once its members are connected. The first centre is the member that meets most others
+    over all buckets, as an original does whose variants resemble only it. Later rounds add
+    centres drawn by a hash, four times as many each time, so only members that really differ
+    are compared one by one.
+    """
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    rows = cut(join_keys(rows, sizes, "bucket"))
+    met = rows.groupBy("id").agg(F.sum("n").alias("met"))
+    rows = cut(join_keys(rows.drop("n"), met, "id").withColumn("component_id", F.col("id")))
+    links, more = None, 0
+    while True:
+        open_buckets = rows.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("top"), F.count("*").alias("n"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+        drawn = F.pmod(F.xxhash64("id", "bucket"), F.col("n")) < more
+        rows = join_keys(rows, open_buckets.where("low < high"), "bucket").withColumn("central", (F.col("id") == F.col("top.id")) | drawn)
+        rows = cut(rows.select("id", "bucket", "met", "component_id", "central"))
+        if rows.isEmpty():
+            return links if links is not None else rows.select(F.col("id").alias("a"), F.col("id").alias("b"))
+        centres = rows.where("central").select("bucket", F.col("id").alias("centre"), F.col("component_id").alias("of_centre"))
+        pairs = join_keys(rows, centres, "bucket").where("component_id <> of_centre and (not central or id < centre)")
+        found = cut(confirm(cut(pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())))
+        rows, more = rows.where("not central").drop("central"), 4 * more + 3
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = components(rows.select("id").distinct(), links)
+            rows = cut(join_keys(rows.drop("component_id"), labels, "id"))
+
+
 def stars(rows: DataFrame) -> DataFrame:
     """Candidate pairs ``a`` < ``b`` of rows that share a ``bucket``, and ``met``, how often they do.
 
