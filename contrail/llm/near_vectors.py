@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.shared import attach, components, cut, join_keys, stars
+from contrail.llm.shared import attach, bucket_links, components, cut, join_keys
 from contrail.llm.words import mix, pair
 
 TABLES, BLOCKS = 16, 3  # a pair with a cosine of 0.9 meets in at least one table 19 times in 20
@@ -104,12 +104,13 @@ def _count_links(cosine: float):
         table = table.combine_chunks()
         own = table["own"].to_numpy()
         size = len(table["vector"][0])
-        rows, ids = _matrix(table["vector"].combine_chunks(), size), table["id"].to_numpy()
+        rows, ids, copies = _matrix(table["vector"].combine_chunks(), size), table["id"].to_numpy(), table["copies"].to_numpy()
         left, right = np.flatnonzero(own), np.flatnonzero(~own)
         links = np.zeros(len(left), np.int64)
         for at in range(0, len(right), BLOCK_ROWS):
             some = right[at : at + BLOCK_ROWS]
-            links += ((rows[left] @ rows[some].T >= cosine) & (ids[left][:, None] != ids[some])).sum(axis=1)
+            near = rows[left] @ rows[some].T >= cosine
+            links += near @ copies[some] - (near & (ids[left][:, None] == ids[some])).sum(axis=1)  # no link to itself
         return pa.table({"id": ids[left], "n_links": links})
 
     return count
@@ -127,21 +128,30 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
     ids = vectors.select(F.col(id_col).alias("id"))
-    good = vectors.where(usable).select(F.col(id_col).alias("id"), vector.alias("vector"))
-    rows = cut(good.mapInArrow(_buckets, "id long, buckets array<long>"))
-    pairs = cut(stars(rows.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))).select("a", "b"))
-    both = attach(pairs, good).select("a", "b", F.col("of_a.vector").alias("u"), F.col("of_b.vector").alias("v")).where(F.size("u") == F.size("v"))
-    links = cut(both.mapInArrow(_similar(cosine), "a long, b long"))
+    usable_rows = vectors.where(usable).select(F.col(id_col).alias("id"), vector.alias("vector"))
+    # equal vectors are compared once, by the smallest id
+    keyed = cut(usable_rows.select("id", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).cast("string").alias("same")))
+    same = cut(keyed.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    good = cut(join_keys(usable_rows, same.select(F.col("first").alias("id"), "copies"), "id"))
+    rows = cut(good.select("id", "vector").mapInArrow(_buckets, "id long, buckets array<long>"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = attach(pairs, good.select("id", "vector")).select("a", "b", F.col("of_a.vector").alias("u"), F.col("of_b.vector").alias("v"))
+        return both.where(F.size("u") == F.size("v")).mapInArrow(_similar(cosine), "a long, b long")
+
+    links = bucket_links(rows.select("id", F.explode(F.array_distinct("buckets")).alias("bucket")), linked)
     found = cut(components(rows.select("id"), links))
     # every link lies inside a component, so blocks of a component's vectors are compared with each other
     sizes = found.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1")
     members = join_keys(found, sizes, "component_id").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
     members = join_keys(members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))), good, "id")
     other = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    left = other.select("component_id", F.col("block").alias("i"), F.col("with").alias("j"), "id", "vector", F.lit(True).alias("own"))
-    right = other.select("component_id", F.col("with").alias("i"), F.col("block").alias("j"), "id", "vector", F.lit(False).alias("own"))
+    left = other.select("component_id", F.col("block").alias("i"), F.col("with").alias("j"), "id", "vector", "copies", F.lit(True).alias("own"))
+    right = other.select("component_id", F.col("with").alias("i"), F.col("block").alias("j"), "id", "vector", "copies", F.lit(False).alias("own"))
     counted = left.union(right).groupBy("component_id", "i", "j").applyInArrow(_count_links(cosine), "id long, n_links long")
     counted = counted.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    result = ids.join(found, "id", "left").join(counted, "id", "left")
+    of_first = found.join(counted, "id", "left").withColumnRenamed("id", "first")
+    of_same = same.join(of_first, "first").select("same", "component_id", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"))
+    result = ids.join(join_keys(keyed, of_same, "same").drop("same"), "id", "left")
     component = F.coalesce("component_id", "id")
     return result.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))

@@ -93,19 +93,6 @@ def bucket_links(rows: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
             rows = cut(join_keys(rows.drop("component_id"), labels, "id"))
 
 
-def stars(rows: DataFrame) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` of rows that share a ``bucket``, and ``met``, how often they do.
-
-    Each bucket links its members to one of them only, so pairs grow with the rows and never with
-    the square of a bucket. The centre is chosen by a hash that differs between buckets: similar
-    rows share many buckets and so meet around many centres.
-    """
-    centres = rows.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket"), "id")).alias("least"), F.count("*").alias("n"))
-    centres = centres.where("n > 1").select("bucket", F.col("least.id").alias("centre"))
-    pairs = join_keys(rows, centres, "bucket").where("id <> centre")
-    return pairs.groupBy(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).agg(F.count("*").alias("met"))
-
-
 def attach(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` with the columns of ``values`` (by ``id``) for both, as structs ``of_a`` and ``of_b``."""
     value = F.struct(*[c for c in values.columns if c != "id"])
