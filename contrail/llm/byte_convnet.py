@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.words import ASCII_LOWER, slices, text_bytes
@@ -132,6 +132,11 @@ def learn_languages(docs: DataFrame, text_col: str, lang_col: str, id_col: str,
     return train_network(windows[first], np.array([languages.index(row.lang) for row in rows]), languages)
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_languages(docs: DataFrame, network: Network | None, text_col: str = "text") -> DataFrame:
     """The documents with ``lang_pred`` and ``score``; ``und`` and 0 where a text is null or has no letter.
 
@@ -155,7 +160,6 @@ def predict_languages(docs: DataFrame, network: Network | None, text_col: str =
         means = np.concatenate(found) if found else np.zeros((0, len(network.languages)))
         return pd.DataFrame({"lang_pred": [network.languages[i] for i in means.argmax(axis=1)], "score": means.max(axis=1).clip(0, 1).astype(float)})
 
-    readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    guess = docs.withColumn("_guess", predict(F.col(text_col))).withColumn("_readable", readable)
+    guess = docs.withColumn("_guess", predict(F.col(text_col))).withColumn("_readable", has_letter(text_col))
     guess = guess.withColumn("lang_pred", F.when(F.col("_readable"), F.col("_guess.lang_pred")).otherwise("und"))
     return guess.withColumn("score", F.when(F.col("_readable"), F.col("_guess.score")).otherwise(0.0)).drop("_guess", "_readable")

@@ -8,16 +8,24 @@ checkpoint folder, so that a lost executor costs no finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm import bpe, byte_convnet, exact_dedup, mixing, near_dedup, queries
 from contrail.session import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+    """Drop null texts and texts without a letter, and fill in missing languages.
+
+    The languages are learned from the labelled documents; without any, they stay missing.
+    """
     network = byte_convnet.learn_languages(docs, "text", "lang", "doc_id")
-    judged = byte_convnet.predict_languages(docs.withColumnsRenamed({c: f"doc_{i}" for i, c in enumerate(docs.columns)}), network, f"doc_{docs.columns.index('text')}")
-    return judged.where("lang_pred <> 'und'").drop("lang_pred", "score").toDF(*docs.columns)
+    docs = docs.where(byte_convnet.has_letter("text"))
+    if network is None:
+        return docs
+    named = {c: f"doc_{i}" for i, c in enumerate(docs.columns)}
+    judged = byte_convnet.predict_languages(docs.withColumnsRenamed(named), network, named["text"])
+    return judged.withColumn(named["lang"], F.coalesce(named["lang"], "lang_pred")).drop("lang_pred", "score").toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
