@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.shared import cut, join_counted, join_keys
+from contrail.llm.shared import cut, join_keys, keep_rows
 
 BLOCK_BITS = 32_768  # of one bitmap of Spark's bitmap functions
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -64,6 +64,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without exact copies, with all their columns; of equal texts the largest id stays."""
-    copies = cut(exact_copies(docs, id_col, text_col).where("not kept").select(id_col))
-    return join_counted(docs, copies, id_col, "left_anti")
+    """One row of each text, with all its columns: the one with the largest id, be it repeated or null."""
+    def row(digest: Column) -> Column:
+        return F.concat_ws(":", F.col(id_col).cast("string"), digest)
+
+    copies = exact_copies(docs, id_col, text_col).where("group_size > 1")
+    return keep_rows(docs, row(text_digest(F.col(text_col))), copies.select(row(F.col("text_sha256")).alias("_row"), "kept"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_root
@@ -38,6 +38,23 @@ def join_counted(rows: DataFrame, small: DataFrame, on: str | list[str], how: st
     return rows.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
 
 
+def keep_rows(docs: DataFrame, row: Column, judged: DataFrame) -> DataFrame:
+    """The documents without those that ``judged`` drops, and one only of those that share a key ``row``.
+
+    ``judged`` has the key ``_row`` and ``kept`` once for each document that is dropped or shares
+    its key; other documents may be missing.
+    """
+    verdicts = judged.groupBy("_row").agg(F.max("kept").alias("_kept"), F.count("*").alias("_n"))
+    verdicts = cut(verdicts.where("not _kept or _n > 1"))
+    marked = join_counted(docs.withColumn("_row", row), verdicts, "_row", "left")
+    once = marked.where("_n is null").select(*docs.columns)
+    if verdicts.where("_kept").isEmpty():
+        return once
+    # which of them stays depends on their values alone, so a task that runs again keeps the same
+    shared = marked.where("_kept").groupBy("_row").agg(F.max_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("_doc"))
+    return once.union(shared.select("_doc.*"))
+
+
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest id reachable from each node: columns ``id`` and ``component_id``.
 
