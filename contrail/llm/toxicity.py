@@ -68,8 +68,11 @@ def _window_means(value: np.ndarray, buckets: np.ndarray, windows: np.ndarray) -
     return np.add.reduceat(at_byte, windows) / np.float32(WINDOW * len(SIZES)) if len(windows) else np.zeros(0)
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 24, batch: int = 32, rate: float = 0.05, gain: float = 20.0, early: int = 16, seed: int = 5) -> Model:
-    """Fit embeddings and map by Adagrad; a fifth of the texts is set aside to fit scale and bias."""
+def train(texts: pa.Array, labels: np.ndarray, epochs: int = 24, batch: int = 32, rate: float = 0.05, gain: float = 20.0, early: int = 16, seed: int = 5, weights: np.ndarray | None = None) -> Model:
+    """Fit embeddings and map by Adagrad; a fifth of the texts is set aside to fit scale and bias.
+
+    ``weights`` says how many texts each one stands for when scale and bias are fitted.
+    """
     random = np.random.default_rng(seed)
     buckets, windows, first = subwords(texts)
     ends, last = np.append(windows[1:], buckets.shape[1]), np.append(first[1:], len(windows))
@@ -101,17 +104,19 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 24, batch: int = 32
     value = embedding @ out
     worst = np.maximum.reduceat(_window_means(value, buckets, windows), first)
     chosen = kept if 0 < labels[kept].sum() < kept.sum() else np.ones(len(labels), bool)
-    return Model(value, *_calibrate(worst[chosen], labels[chosen]))
+    weights = np.ones(len(labels)) if weights is None else weights
+    return Model(value, *_calibrate(worst[chosen], labels[chosen], weights[chosen]))
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def _calibrate(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Scale and bias of a logistic curve over one value, by Newton's method with a little damping."""
+    weights = weights / weights.mean()
     middle, spread = x.mean(), x.std() + 1e-9
     columns, w = np.stack([(x - middle) / spread, np.ones_like(x)], axis=1).astype(float), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(columns @ w, -30, 30)))
-        curve = columns.T @ (columns * (p * (1 - p))[:, None]) + 0.05 * np.eye(2)
-        w -= np.linalg.solve(curve, columns.T @ (p - y) + 0.05 * w * [1, 0])
+        curve = columns.T @ (columns * (weights * p * (1 - p))[:, None]) + 0.05 * np.eye(2)
+        w -= np.linalg.solve(curve, columns.T @ (weights * (p - y)) + 0.05 * w * [1, 0])
     return float(w[0] / spread), float(w[1] - w[0] * middle / spread)
 
 
@@ -119,12 +124,17 @@ def learn_toxicity(labelled: DataFrame, text_col: str, label_col: str, id_col: s
     """Train on up to ``most_per_label`` texts of each label, chosen by a hash of the id.
 
     Only texts of at most ``most_bytes`` serve for training, which bounds what reaches the driver.
+    Each counts for its label's share of all labelled texts, so that scores do not depend on the bound.
     None unless both labels occur.
     """
     known = labelled.where(F.octet_length(text_col) <= most_bytes).select(F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     rows = sorted(row for label in (0, 1) for row in known.where(F.col("label") == label).orderBy("order").limit(most_per_label).collect())
     labels = np.array([row.label for row in rows], dtype=float)
-    return train(pa.array([row.text for row in rows]), labels) if 0 < labels.sum() < len(labels) else None
+    if not 0 < labels.sum() < len(labels):
+        return None
+    counts = dict(labelled.where(F.col(label_col).isin(0, 1)).groupBy(label_col).count().collect())
+    weights = np.where(labels == 1, counts[1] / labels.sum(), counts[0] / (len(labels) - labels.sum()))
+    return train(pa.array([row.text for row in rows]), labels, weights=weights)
 
 
 def score_toxicity(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
