@@ -3,20 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import checkpoint_root
+from contrail.session import shared_dir
 
 #: A side of a join is broadcast only if it has been counted and holds no more rows than this.
 BROADCAST_ROWS = 200_000
 
 
+#: Folders of the tables that :func:`cut` has stored in this process.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def cut(df: DataFrame) -> DataFrame:
-    """Compute a result once and read it back from the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Compute a result once, store it in the shared checkpoint folder and read it back.
+
+    Plans on top start from the size of the stored files. A plain checkpoint would keep the
+    size that Spark guessed for the plan, and such guesses multiply with every join in a loop.
+    """
+    path = shared_dir(df.sparkSession, "part")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables from :func:`cut` that nothing will read again."""
+    for table in tables:
+        path = _FOLDERS.pop(table, None)
+        if path:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def join_keys(rows: DataFrame, keyed: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -42,39 +64,55 @@ def keep_rows(docs: DataFrame, row: Column, judged: DataFrame) -> DataFrame:
     """The documents without those that ``judged`` drops, and one only of those that share a key ``row``.
 
     ``judged`` has the key ``_row`` and ``kept`` once for each document that is dropped or shares
-    its key; other documents may be missing.
+    its key; other documents may be missing. The documents may have columns of any name.
     """
     verdicts = judged.groupBy("_row").agg(F.max("kept").alias("_kept"), F.count("*").alias("_n"))
     verdicts = cut(verdicts.where("not _kept or _n > 1"))
-    marked = join_counted(docs.withColumn("_row", row), verdicts, "_row", "left")
-    once = marked.where("_n is null").select(*docs.columns)
+    marked = join_counted(docs.select(row.alias("_row"), F.struct("*").alias("_doc")), verdicts, "_row", "left")
+    once = marked.where("_n is null").select("_doc.*")
     if verdicts.where("_kept").isEmpty():
         return once
     # which of them stays depends on their values alone, so a task that runs again keeps the same
-    shared = marked.where("_kept").groupBy("_row").agg(F.max_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("_doc"))
+    shared = marked.where("_kept").groupBy("_row").agg(F.max_by("_doc", F.xxhash64("_doc")).alias("_doc"))
     return once.union(shared.select("_doc.*"))
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest id reachable from each node: columns ``id`` and ``component_id``.
 
-    ``nodes`` has a column ``id``; ``links`` has ``a`` and ``b`` in either order. Every round
-    gives a node the smallest label among its neighbours and then the label of that label,
-    so that chains shorten by halves; rounds end when no label changes. Nodes without a link
-    take no part in the rounds.
+    ``nodes`` has a column ``id``; ``links`` has ``a`` and ``b`` in either order. In every round
+    the ids get a new random order, each node merges into the first of its neighbours and itself,
+    and links inside merged nodes vanish. At most two thirds of the nodes are expected to stay, so
+    the number of rounds grows with the logarithm of the longest chain. Nodes without a link take
+    no part.
     """
-    both = cut(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).where("a <> b").distinct())
-    labels = cut(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("label")))
-    while True:
-        near = join_keys(both.withColumnRenamed("b", "id"), labels, "id").groupBy("a").agg(F.min("label").alias("near"))
-        step = labels.join(near, labels.id == near.a, "left").select("id", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        # the label of the label
-        top = step.select(F.col("id").alias("label"), F.col("label").alias("up"))
-        step = cut(join_keys(step, top, "label", "left").select("id", "old", F.least("label", "up").alias("label")))
-        if step.where("label < old").isEmpty():
-            break
-        labels = step.select("id", "label")
-    return nodes.join(labels.select("id", "label"), "id", "left").select("id", F.coalesce("label", "id").alias("component_id"))
+    edges = cut(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
+    merged: list[DataFrame] = []
+    while not edges.isEmpty():
+        place = lambda name: F.xxhash64(F.lit(len(merged)), name)
+        both = edges.union(edges.select("b", "a"))
+        first = both.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(place("b").alias("place"), "b")).alias("first"))
+        into = cut(first.select("id", F.when(F.col("first.place") < place("id"), F.col("first.b")).otherwise(F.col("id")).alias("into")))
+        moved = edges
+        for side in ("a", "b"):
+            moved = join_keys(moved, into.withColumnRenamed("id", side), side).drop(side).withColumnRenamed("into", side)
+        moved = cut(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
+        discard(edges)
+        edges = moved
+        merged.append(into)
+    if not merged:
+        return nodes.select("id", F.col("id").alias("component_id"))
+    last = merged.pop()
+    while merged:
+        earlier = merged.pop()
+        step = last.select(F.col("id").alias("into"), F.col("into").alias("last"))
+        both = cut(join_keys(earlier, step, "into", "left").select("id", F.coalesce("last", "into").alias("into")))
+        discard(earlier, last)
+        last = both
+    least = last.groupBy("into").agg(F.min("id").alias("component_id"))
+    found = cut(join_keys(last, least, "into").select("id", "component_id"))
+    discard(last)
+    return nodes.select("id").join(found, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def bucket_links(rows: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
