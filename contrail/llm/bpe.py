@@ -122,6 +122,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text
                 offsets = np.cumsum([0, *[len(ids) // 4 for ids in coded]], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(coded), np.int32))
                 yield pa.record_batch([*batch.slice(at, len(texts)).columns, lists], names=[*batch.schema.names, ids_col])
+        bpe.chunks.forget()  # the worker process goes on with other tasks
 
     return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 

@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.shared import cut, join_counted
 from contrail.llm.words import ASCII_LOWER, slices, text_bytes
 
 LENGTH = 256  # bytes of a window
@@ -115,16 +116,18 @@ def _gradients(weights: list[np.ndarray], windows: np.ndarray, labels: np.ndarra
 
 
 def learn_languages(docs: DataFrame, text_col: str, lang_col: str, id_col: str, most_per_language: int = 800) -> Network | None:
-    """Train on one window of up to ``most_per_language`` texts of each language, chosen by a hash of the id.
+    """Train on one window of about ``most_per_language`` texts of each language, chosen by a hash of the id.
 
     None if no row has both a text and a language.
     """
-    place = F.pmod(F.xxhash64(id_col, F.lit(1)), F.greatest(F.length(text_col) - LENGTH, F.lit(1))).cast("int") + 1
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"), F.substring(F.col(text_col), place, F.lit(LENGTH)).alias("window")
-    )
-    chosen = known.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("n") <= most_per_language)
-    rows = sorted(chosen.select("lang", "order", "window").collect())
+        F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("order"), F.col(text_col).alias("text"))
+    counts = cut(known.groupBy("lang").agg(F.count("*").alias("n")))
+    place = F.pmod(F.xxhash64("order"), F.greatest(F.length("text") - LENGTH, F.lit(1))).cast("int") + 1
+    window = F.substring("text", place, F.lit(LENGTH)).alias("window")
+    # a threshold for each language passes about as many as wanted, whatever share of the rows it has
+    chosen = join_counted(known, counts, "lang").where(F.pmod("order", F.col("n")) < most_per_language)
+    rows = sorted(chosen.select("lang", "order", window).collect())
     if not rows:
         return None
     languages = sorted({row.lang for row in rows})
@@ -147,19 +150,19 @@ def predict_languages(docs: DataFrame, network: Network | None, text_col: str =
     if network is None:
         return undecided
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        column, found = pa.Array.from_pandas(texts, type=pa.string()), []
-        for _, part in slices(column, 400_000):
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [np.zeros((0, len(network.languages)))]
+        for _, part in slices(texts, 400_000):
             windows, first = cut_windows(part)
             counts = np.diff(np.append(first, len(windows)))
-            sums = [network.probabilities(windows[i : i + 2000]) for i in range(0, len(windows), 2000)]
+            sums = [network.probabilities(windows[i : i + 1000]) for i in range(0, len(windows), 1000)]
             found.append(np.add.reduceat(np.concatenate(sums), first) / counts[:, None])
-        means = np.concatenate(found) if found else np.zeros((0, len(network.languages)))
-        return pd.DataFrame({"lang_pred": [network.languages[i] for i in means.argmax(axis=1)], "score": means.max(axis=1).clip(0, 1).astype(float)})
-
-    guess = docs.withColumn("_guess", predict(F.col(text_col))).withColumn("_readable", has_letter(text_col))
-    guess = guess.withColumn("lang_pred", F.when(F.col("_readable"), F.col("_guess.lang_pred")).otherwise("und"))
-    return guess.withColumn("score", F.when(F.col("_readable"), F.col("_guess.score")).otherwise(0.0)).drop("_guess", "_readable")
+        means = np.concatenate(found)
+        best = pa.array([network.languages[i] for i in means.argmax(axis=1)], pa.string())
+        return pa.StructArray.from_arrays([best, pa.array(means.max(axis=1).clip(0, 1).astype(float))], ["lang_pred", "score"])
+
+    readable, guess = has_letter(text_col), predict(F.col(text_col))
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")])
+    judged = docs.select(kept.alias("doc"), F.when(readable, guess).alias("guess"))
+    return judged.select("doc.*", F.coalesce("guess.lang_pred", F.lit("und")).alias("lang_pred"), F.coalesce("guess.score", F.lit(0.0)).alias("score"))

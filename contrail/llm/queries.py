@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, byte_convnet, exact_dedup, mixing, near_dedup, near_vectors, repeated_passages, secret_links, token_files, toxicity as toxic_texts
+from contrail.llm import bpe, byte_convnet, exact_dedup, merkle, mixing, near_dedup, near_vectors, repeated_passages, secret_links, token_files, toxicity as toxic_texts
 from contrail.session import shared_dir
 
 
@@ -36,8 +36,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out of training."""
     docs = _documents(spark, tables_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
-    known = docs.where(_fold(5) != 0).join(labels, "doc_id")
-    scored = toxic_texts.score_toxicity(docs, toxic_texts.learn_toxicity(known, "text", "toxic", "doc_id"))
+    scored = toxic_texts.score_toxicity(docs, toxic_texts.learn_toxicity(docs, labels.where(_fold(5) != 0)))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -85,3 +84,14 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
     return exact_dedup.exact_copies(_documents(spark, tables_dir))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether each still leads to the root once some are altered."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    claimed = merkle.record_digest(*[F.when(altered, F.col(f) + 1).otherwise(F.col(f)) if f == "n_chars" else f for f in fields])
+    found = merkle.merkle_manifest(_documents(spark, tables_dir), merkle.record_digest(*fields), carry={"claimed": claimed})
+    proof = F.sha2(merkle.sibling_digests(F.col("proof")).cast("binary"), 256).alias("proof_sha256")
+    found = found.select("doc_id", "leaf", "subroot", "root", proof, merkle.folded_root("claimed", "proof").alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))

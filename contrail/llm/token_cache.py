@@ -58,12 +58,15 @@ class ChunkCache(dict):
         super().__init__({"": b""})
         self.encode, self.most = encode, most
 
+    def forget(self) -> None:
+        self.clear()
+        self[""] = b""
+
     def of_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         split = [chunks(text) for text in texts]
         if len(self) > self.most:
-            self.clear()
-            self[""] = b""
+            self.forget()
         new = {chunk: parts_of(chunk) for chunk in set().union(*split) if chunk not in self}
         parts = list({part for some in new.values() for part in some if part not in self})
         self.update(zip(parts, self.encode(parts), strict=True))

@@ -120,21 +120,30 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float
     return float(w[0] / spread), float(w[1] - w[0] * middle / spread)
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str, label_col: str, id_col: str, most_per_label: int = 1500, most_bytes: int = 6000) -> Model | None:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", most_per_label: int = 1500, most_chars: int = 20_000) -> Model | None:
     """Train on up to ``most_per_label`` texts of each label, chosen by a hash of the id.
 
-    Only texts of at most ``most_bytes`` serve for training, which bounds what reaches the driver.
-    Each counts for its label's share of all labelled texts, so that scores do not depend on the bound.
-    None unless both labels occur.
+    ``labels`` has ids with a label of 0 or 1, and ``docs`` the texts. Of a longer text, ``most_chars``
+    characters from a place drawn by a hash serve for training, which bounds what reaches the
+    driver. Each text counts for its label's share of all labels, so that scores do not depend on
+    the bounds. None unless both labels occur.
     """
-    known = labelled.where(F.octet_length(text_col) <= most_bytes).select(F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    rows = sorted(row for label in (0, 1) for row in known.where(F.col("label") == label).orderBy("order").limit(most_per_label).collect())
-    labels = np.array([row.label for row in rows], dtype=float)
-    if not 0 < labels.sum() < len(labels):
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    counts = dict(known.groupBy("label").count().collect())
+    order, chosen = F.xxhash64("id"), []
+    for label, count in counts.items():
+        # the threshold passes about twice as many as wanted, so that hardly any are sorted
+        few = known.where((F.col("label") == label) & (F.pmod(order, F.lit(count)) < 2 * most_per_label))
+        chosen += few.orderBy(order, "id").limit(most_per_label).collect()
+    sample = docs.sparkSession.createDataFrame(chosen, known.schema)
+    place = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - most_chars, F.lit(1))).cast("int") + 1
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    rows = sorted(texts.select("label", order.alias("order"), F.coalesce(F.substring("text", place, F.lit(most_chars)), F.lit("")).alias("text")).collect())
+    labels_of = np.array([row.label for row in rows], dtype=float)
+    if not 0 < labels_of.sum() < len(rows):
         return None
-    counts = dict(labelled.where(F.col(label_col).isin(0, 1)).groupBy(label_col).count().collect())
-    weights = np.where(labels == 1, counts[1] / labels.sum(), counts[0] / (len(labels) - labels.sum()))
-    return train(pa.array([row.text for row in rows]), labels, weights=weights)
+    weights = np.where(labels_of == 1, counts[1] / labels_of.sum(), counts[0] / (len(rows) - labels_of.sum()))
+    return train(pa.array([row.text for row in rows]), labels_of, weights=weights)
 
 
 def score_toxicity(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
@@ -145,11 +154,8 @@ def score_toxicity(docs: DataFrame, model: Model | None, text_col: str = "text")
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        column = pa.Array.from_pandas(texts, type=pa.string())
-        return pd.Series(np.concatenate([model.scores(part) for _, part in slices(column, 2_000_000)]).astype(float) if len(column) else [], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *[model.scores(part) for _, part in slices(texts, 500_000)]]), pa.float64())
 
     return docs.withColumn("score", score(F.col(text_col)))
