@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, byte_convnet, exact_dedup, merkle, mixing, near_dedup, near_vectors, repeated_passages, secret_links, token_files, toxicity as toxic_texts
+from contrail.llm import bpe, byte_convnet, exact_dedup, fill_in_middle as fim, merkle, mixing, near_dedup, near_vectors, repeated_passages, secret_links, token_files, toxicity as toxic_texts
 from contrail.session import shared_dir
 
 
@@ -95,3 +95,11 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     proof = F.sha2(merkle.sibling_digests(F.col("proof")).cast("binary"), 256).alias("proof_sha256")
     found = found.select("doc_id", "leaf", "subroot", "root", proof, merkle.folded_root("claimed", "proof").alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def middle_last_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document with its middle lines moved to the end, and of the text restored from that."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    cut = fim.fill_in_middle(_documents(spark, tables_dir))
+    restored = digest(fim.restored_text(F.col("form"), F.col("output")))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), restored.alias("restored_sha256"))
