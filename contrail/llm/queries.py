@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, byte_convnet, exact_dedup, fill_in_middle as fim, merkle, mixing, near_dedup, near_vectors, repeated_passages, secret_links, token_files, toxicity as toxic_texts
+from contrail.llm import bpe, byte_convnet, disclosure, exact_dedup, fill_in_middle as fim, merkle, mixing, near_dedup, near_vectors, repeated_passages, secret_links, token_files, toxicity as toxic_texts
 from contrail.session import shared_dir
 
 
@@ -103,3 +103,10 @@ def middle_last_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = fim.fill_in_middle(_documents(spark, tables_dir))
     restored = digest(fim.restored_text(F.col("form"), F.col("output")))
     return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), restored.alias("restored_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document, with the terms nearby that give it away."""
+    spans = disclosure.personal_spans(_documents(spark, tables_dir))
+    digest = F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256")
+    return spans.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans")
