@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.relational import paginate
-from contrail.plans import crowd, ingest, reports, scoring, vocabulary
+from contrail.plans import crowd, ingest, label_inference, reports, scoring, vocabulary
 from contrail.schema import JUDGMENTS
 from contrail.session import shared_dir
 from contrail.sources import tables, uploads
@@ -324,3 +324,14 @@ def classifier_crowd_agreement_by_airline(spark: SparkSession, tables_dir: str)
 def gold_post_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return scoring.gold_post_accuracy(t.judgments(), t.senses())
+
+
+# --- estimates from the crowd ----------------------------------------------------------------
+
+def infer_post_labels(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Estimate every post's true label; stores the posts and each worker's error rates."""
+    root = store_dir or shared_dir(spark, "post_labels")
+    posts, rates = label_inference.infer_post_labels(_t(spark, tables_dir).judgments())
+    tables.replace_table(rates, f"{root}/worker_error_rates")
+    tables.replace_table(posts, f"{root}/posts")
+    return spark.read.parquet(f"{root}/posts")
