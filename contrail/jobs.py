@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.relational import paginate
-from contrail.plans import crowd, ingest, label_inference, reports, scoring, vocabulary
+from contrail.operators.stored import cut
+from contrail.plans import crowd, ingest, label_inference, learned_sentiment, reports, scoring, vocabulary
 from contrail.schema import JUDGMENTS
 from contrail.session import shared_dir
 from contrail.sources import tables, uploads
@@ -335,3 +336,17 @@ def infer_post_labels(spark: SparkSession, tables_dir: str, store_dir: str | Non
     tables.replace_table(rates, f"{root}/worker_error_rates")
     tables.replace_table(posts, f"{root}/posts")
     return spark.read.parquet(f"{root}/posts")
+
+
+def train_sentiment_classifier(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Learn a classifier from the crowd, store it, and set its labels of the gold posts beside the lexicon's.
+
+    Judgments of texts that are gold posts are left out, so neither classifier has seen them.
+    """
+    t, target = _t(spark, tables_dir), store_dir or shared_dir(spark, "sentiment_model")
+    tables.replace_table(learned_sentiment.train(learned_sentiment.labelled_texts(t.judgments(), t.gold_tweets())), target)
+    compared = cut(learned_sentiment.compare_with_lexicon(t.gold_tweets(), t.senses(), spark.read.parquet(target)))
+    gold = F.col("airline_sentiment_gold")
+    right = compared.agg(F.count(F.lit(1)), *[F.count(F.when(F.col(name) == gold, 1)) for name in ("lexicon_label", "learned_label")]).first()
+    log.info("of %d gold posts the lexicon labels %d right and the learned classifier %d", *right)
+    return compared
