@@ -13,13 +13,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.relational import paginate
+from contrail.operators.relational import page_by_key
 from contrail.operators.stored import cut
-from contrail.plans import crowd, ingest, label_inference, learned_sentiment, reports, scoring, vocabulary
+from contrail.plans import crowd, dashboard, ingest, label_inference, learned_sentiment, reports, scoring, vocabulary
 from contrail.schema import JUDGMENTS
 from contrail.session import shared_dir
 from contrail.sources import tables, uploads
 from contrail.sources.tables import Tables
+from contrail.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -283,7 +284,7 @@ def result_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_page(spark: SparkSession, tables_dir: str, page: int = 1, per_page: int = 20) -> DataFrame:
     # only the posts of the page are scored
     t = _t(spark, tables_dir)
-    shown = paginate(t.gold_tweets(), [F.col("row_id").asc()], page, per_page)
+    shown = page_by_key(t.gold_tweets(), "row_id", page, per_page)
     return scoring.result_page(scoring.score_results(shown, t.senses()), 1, per_page)
 
 
@@ -350,3 +351,31 @@ def train_sentiment_classifier(spark: SparkSession, tables_dir: str, store_dir:
     right = compared.agg(F.count(F.lit(1)), *[F.count(F.when(F.col(name) == gold, 1)) for name in ("lexicon_label", "learned_label")]).first()
     log.info("of %d gold posts the lexicon labels %d right and the learned classifier %d", *right)
     return compared
+
+
+def worker_trust_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crowd.worker_trust_drift(_t(spark, tables_dir).judgments())
+
+
+# --- stored tables that are kept up to date ---------------------------------------------------
+
+def publish_dashboard_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the nine report tables of the dashboard pages; returns all their rows in one table."""
+    return dashboard.publish_dashboard_tables(_t(spark, tables_dir).judgments(), store_dir or shared_dir(spark, "dashboard"))
+
+
+def remove_repeated_judgments(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replace the stored judgments by one row for each, after loads that ran more than once.
+
+    The stored table is the current version at ``store_dir``; before the first run that is the one in
+    ``tables_dir``, which itself is never changed. Without repeated rows nothing is written again.
+    """
+    stored = VersionedTable(spark, store_dir or shared_dir(spark, "judgments"))
+    first = stored.current() is None
+    judgments = _t(spark, tables_dir).judgments() if first else stored.read(JUDGMENTS)
+    sizes = judgments.groupBy("judgment_id").agg(F.count(F.lit(1)).alias("n"))
+    removed = sizes.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
+    log.info("%d repeated rows of judgments removed", removed)
+    if first or removed:
+        stored.publish(crowd.one_row_per_judgment(judgments))
+    return stored.read(JUDGMENTS)

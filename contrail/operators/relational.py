@@ -89,11 +89,18 @@ def exact_median_by(df: DataFrame, group: str | Sequence[str], value: str, parti
     checkpointed so that both uses see the same partition of every pair, even after a lost task.
     """
     keys = _cols(group)
-    spark = df.sparkSession
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    return median_of_counts(counts, keys, value, "_cnt", partitions)
+
+
+def median_of_counts(counts: DataFrame, group: str | Sequence[str], value: str, count: str = "count",
+                     partitions: int | None = None) -> DataFrame:
+    """As :func:`exact_median_by`, from the number of rows of each (group, value)."""
+    keys = _cols(group)
+    spark = counts.sparkSession
     checkpoint_root(spark)
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = (counts.repartitionByRange(nparts, *keys, value)
+    ranged = (counts.select(*keys, value, F.col(count).alias("_cnt")).repartitionByRange(nparts, *keys, value)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     part_totals = ranged.groupBy("_part", *keys).agg(F.sum("_cnt").alias("_ptot"))
@@ -144,6 +151,26 @@ def paginate(df: DataFrame, order_by: Sequence[Column | str], page: int = 1, per
     return df.orderBy(*order_by).offset((page - 1) * per_page).limit(per_page)
 
 
+def page_by_key(df: DataFrame, key: str, page: int = 1, per_page: int = 20, width: int = 10_000) -> DataFrame:
+    """As :func:`paginate` in order of a whole-number key, without sorting the rows of earlier pages.
+
+    Rows are counted per range of ``width`` keys, which reads the key column only. The counts tell
+    in which ranges the page lies, and only their rows are read and sorted. A null key is on no page.
+    """
+    start = (page - 1) * per_page
+    if page < 1 or per_page < 1:
+        return paginate(df, [key], page, per_page)
+    place = F.floor(F.col(key) / width)
+    counts = df.where(F.col(key).isNotNull()).groupBy(place.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = counts.withColumn("_upto", F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)))
+    hit = upto.where((F.col("_upto") > start) & (F.col("_upto") - F.col("_n") < start + per_page)).agg(
+        F.min("_range").alias("low"), F.max("_range").alias("high"), F.min(F.col("_upto") - F.col("_n")).alias("before")).first()
+    if hit.low is None:
+        return df.limit(0)
+    rows = df.where(F.col(key).between(hit.low * width, (hit.high + 1) * width - 1))
+    return rows.orderBy(key).offset(start - hit.before).limit(per_page)
+
+
 def pivot_counts(counts: DataFrame, key: str, column: str, values: Sequence[str],
                  measure: str = "count") -> DataFrame:
     """Wide form of a long count table: one row per key, one column per listed value, 0 when empty."""

@@ -7,12 +7,14 @@ columns a report needs, which Spark deduplicates map-side before shuffling on th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.numeric import decimal_mean_half_up, ratio_half_up
 from contrail.operators.relational import mode_per_group
-from contrail.plans.reports import SENTIMENT_LABELS
+from contrail.plans.reports import SENTIMENT_LABELS, utc_day
+from contrail.schema import TRUST_TYPE
 
 # Sums of trust scores: the stored trust type widened to the largest exact precision.
 SUM_TRUST = T.DecimalType(38, 15)
@@ -119,3 +121,30 @@ def annotator_agreement(j: DataFrame) -> DataFrame:
     expected = different(F.col("n_judgments")) / (F.col("n_judgments") - 1)
     alpha = F.when(different(F.col("n_judgments")) > 0, F.round(1 - F.col("apart") / expected, 6))
     return totals.withColumn("n_judgments", n).select("airline", "n_posts", "n_judgments", alpha.alias("alpha"))
+
+
+def worker_trust_drift(j: DataFrame) -> DataFrame:
+    """Each worker's mean trust and gold accuracy per UTC day, with the change since the last day that has one.
+
+    Copies of a judgment count once, on the day it was made however late it arrived. Means and
+    shares are exact and rounded half away from zero to 4 places, and changes are differences of
+    the rounded values. Windows run over one row per worker and day.
+    """
+    gold = F.col("airline_sentiment_gold").isNotNull()
+    day = utc_day(F.col("created_at")).alias("day")
+    judged = j.select("judgment_id", "worker_id", day, "_trust", "airline_sentiment", "airline_sentiment_gold").distinct()
+    right = gold & F.coalesce(F.array_contains(F.split("airline_sentiment_gold", "\n"), F.col("airline_sentiment")), F.lit(False))
+    days = judged.groupBy("worker_id", "day").agg(
+        F.count(F.lit(1)).alias("n_judgments"), F.sum("_trust").alias("trust"), F.count("_trust").alias("trusted"),
+        F.count(F.when(gold, 1)).alias("n_gold"), F.count(F.when(right, 1)).alias("n_correct"))
+    days = days.withColumn("mean_trust", decimal_mean_half_up(F.col("trust"), F.col("trusted"), TRUST_TYPE.scale, 4))
+    days = days.withColumn("gold_accuracy", ratio_half_up(F.col("n_correct"), F.col("n_gold"), 4))
+    earlier = Window.partitionBy("worker_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    change = lambda name: (F.col(name) - F.last(name, ignorenulls=True).over(earlier)).cast("decimal(38,4)")
+    return days.select("worker_id", "day", "n_judgments", "mean_trust", change("mean_trust").alias("trust_change"),
+                       "n_gold", "n_correct", "gold_accuracy", change("gold_accuracy").alias("accuracy_change"))
+
+
+def one_row_per_judgment(j: DataFrame) -> DataFrame:
+    """The judgments without copies: rows that share a ``judgment_id`` are exact copies, and one stays as it is."""
+    return j.dropDuplicates(["judgment_id"])

@@ -23,14 +23,14 @@ from contrail.operators.relational import (
     approx_median_by,
     count_by,
     distinct_values,
-    exact_median_by,
+    median_of_counts,
     mode_per_group,
     pivot_counts,
     sort_by_measure,
     table_shape,
     top_k_per_group,
-    total_of_counts,
 )
+from contrail.operators.stored import cut
 from contrail.schema import TRUST_TYPE
 
 NEGATIVE = "negative"
@@ -111,7 +111,11 @@ def delay_page(j: DataFrame, keywords: Sequence[str] = DELAY_KEYWORDS) -> DataFr
 
 def top_negative_reasons(j: DataFrame, k: int = 5) -> DataFrame:
     """Top-k reasons per airline among negative judgments with a reason; ties kept."""
-    counts = count_by(_negative(j).where(F.col("negativereason").isNotNull()), ["airline", "negativereason"])
+    return top_reasons_from_counts(count_by(_negative(j).where(F.col("negativereason").isNotNull()), ["airline", "negativereason"]), k)
+
+
+def top_reasons_from_counts(counts: DataFrame, k: int = 5) -> DataFrame:
+    """Top-k reasons per airline from judgments per (airline, negativereason); ties kept."""
     ranked = top_k_per_group(counts, "airline", "negativereason", k)
     return ranked.orderBy(F.col("airline").asc_nulls_last(), "rank", F.col("negativereason").asc()).select(
         "airline", "negativereason", F.col("count").alias("reason_count"))
@@ -190,12 +194,18 @@ def top_complaint_countries(j: DataFrame, n: int = 10) -> DataFrame:
 
 # --- trust -----------------------------------------------------------------------------
 
-def trust_by_channel(j: DataFrame) -> DataFrame:
-    """Exact mean and median trust per channel, rounded half away from zero to 2 places."""
-    rows = j.where(F.col("_channel").isNotNull() & F.col("_trust").isNotNull()).select(
-        F.col("_channel").alias("channel"), F.col("_trust").cast(TRUST_TYPE).alias("trust"))
-    means = rows.groupBy("channel").agg(F.sum("trust").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    medians = exact_median_by(rows, "channel", "trust")
+def trust_counts(j: DataFrame) -> DataFrame:
+    """Judgments per (channel, trust), where both are known."""
+    return count_by(j.where(F.col("_channel").isNotNull() & F.col("_trust").isNotNull()).select(
+        F.col("_channel").alias("channel"), F.col("_trust").cast(TRUST_TYPE).alias("trust")), ["channel", "trust"])
+
+
+def trust_by_channel_from_counts(counts: DataFrame) -> DataFrame:
+    """Exact mean and median trust per channel from judgments per (channel, trust)."""
+    # types that keep all digits of the product; trust scores are below 1000
+    weighed = F.col("trust").cast("decimal(18,15)") * F.col("count").cast("decimal(19,0)")
+    means = counts.groupBy("channel").agg(F.sum(weighed).alias("_sum"), F.sum("count").alias("_n"))
+    medians = median_of_counts(counts, "channel", "trust")
     return (means.join(medians.select("channel", "median"), "channel", "inner")
             .select("channel",
                     decimal_mean_half_up(F.col("_sum"), F.col("_n"), TRUST_TYPE.scale).alias("mean_trust_score"),
@@ -203,6 +213,14 @@ def trust_by_channel(j: DataFrame) -> DataFrame:
             .orderBy(F.col("channel").asc()))
 
 
+def trust_by_channel(j: DataFrame) -> DataFrame:
+    """Exact mean and median trust per channel, rounded half away from zero to 2 places.
+
+    Both come from one count per (channel, trust), so the judgments are read once.
+    """
+    return trust_by_channel_from_counts(cut(trust_counts(j)))
+
+
 def approx_median_trust_by_channel(j: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median trust per channel with rank error at most n / accuracy, and exact n."""
     rows = j.where(F.col("_channel").isNotNull() & F.col("_trust").isNotNull()).select(
@@ -290,11 +308,6 @@ def judgments_shape(j: DataFrame) -> DataFrame:
     return table_shape(j)
 
 
-def delay_total_from_counts(counts: DataFrame) -> DataFrame:
-    """Total of per-group delay counts, 0 when there are none."""
-    return total_of_counts(counts, "count", "total_delays")
-
-
 def detail_charts_page(j: DataFrame, top_n: int = 10) -> DataFrame:
     """The detailed analysis page in long form (chart, label, series, value), from one scan.
 

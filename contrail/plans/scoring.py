@@ -7,9 +7,10 @@ exactly, else 0; a missing gold label is wrong and stays in the denominator).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.numeric import ceil_div, match_flag, percent_half_even
@@ -21,8 +22,12 @@ from contrail.operators.sentiment import (
     lexicon_votes,
     phrase_votes,
 )
-from contrail.schema import SENTIMENT_RESULTS
-from contrail.sources.tables import read_table, replace_table, with_row_key
+from contrail.operators.stored import cut
+from contrail.schema import GOLD_TWEETS, SENTIMENT_RESULTS
+from contrail.sources.tables import read_export_files, read_table, replace_table, with_row_key
+from contrail.sources.uploads import parse_uploads, read_records
+
+log = logging.getLogger(__name__)
 
 CROWD_LABELS = ("negative", "neutral", "positive")
 
@@ -87,6 +92,18 @@ def score_and_store(gold: DataFrame, senses: DataFrame, target: str) -> ScoreRep
     return ScoreReport(target, int(row["n"]), int(row["c"]))
 
 
+def score_gold_csv(spark: SparkSession, path: str, senses: DataFrame, target: str) -> ScoreReport:
+    """Score a gold-labelled CSV (a file or a folder of files) and replace the results table at ``target``.
+
+    The files need the columns ``row_id``, ``text`` and ``airline_sentiment_gold``, in any order, and
+    are read by the rules of the raw exports.
+    """
+    columns = [field for field in GOLD_TWEETS if field.name != "airline"]
+    gold = cut(read_records(parse_uploads(read_export_files(spark, path, "*.csv")), columns))
+    log.info("read %d rows of %d columns from %s", gold.count(), len(columns), path)
+    return score_and_store(gold, senses, target)
+
+
 def read_stored_results(spark, target: str) -> DataFrame:
     """Scan a stored results table with its declared schema."""
     return read_table(spark, target, SENTIMENT_RESULTS)

@@ -103,6 +103,7 @@ QUARANTINE = T.StructType(
         T.StructField("source_path", T.StringType()),
         T.StructField("record_no", T.LongType()),
         T.StructField("problem", T.StringType()),
+        T.StructField("collisions", T.ArrayType(T.StringType())),
         T.StructField("fields", T.ArrayType(T.StringType())),
     ]
 )

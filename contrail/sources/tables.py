@@ -8,7 +8,7 @@ holds one ``<name>.parquet`` per table.
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,15 +81,31 @@ class Tables:
         return read_table(self.spark, self.path("senses"), S.SENSES)
 
 
-def read_judgments(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the stored judgments table with its fifteen declared columns."""
-    return read_table(spark, path, S.JUDGMENTS)
+def relative_path(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A file's path below a folder, both as the file system spells them."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    whole = system.makeQualified(hadoop)
+    root = (whole.getParent() if system.exists(whole) and system.getFileStatus(whole).isFile() else whole).toString().rstrip("/") + "/"
+    return F.when(path.startswith(root), F.substring(path, len(root) + 1, 2**31 - 1)).otherwise(path)
 
 
-def read_export_files(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFrame:
-    """Raw export files of a folder, one row each, in the form that every upload job takes."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
-    return files.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+def read_export_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """Raw export files of a folder and its subfolders, one row each, in the form that every upload job takes.
+
+    ``path`` is relative to the folder; ``names`` is a pattern that file names must match.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).option("recursiveFileLookup", True).load(folder)
+    return files.select(relative_path(spark, folder, F.col("path")).alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as UTF-8 CSV files with a header, from which every text comes back character for character.
+
+    A missing value and an empty text are both written as an empty field.
+    """
+    exact = {"header": True, "quoteAll": True, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(**exact).csv(path)
 
 
 def with_row_key(df: DataFrame, name: str = "_row_key") -> DataFrame:
