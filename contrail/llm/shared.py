@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,18 +50,37 @@ def keep_rows(docs: DataFrame, row: Column, judged: DataFrame) -> DataFrame:
     return once.union(shared.select("_doc.*"))
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest node that each node of a few links reaches."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+    yield pa.record_batch([pa.array(list(above), pa.int64()), pa.array([top(node) for node in list(above)], pa.int64())], names=["id", "into"])
+
+
+def components(nodes: DataFrame, links: DataFrame, few: int = BROADCAST_ROWS) -> DataFrame:
     """Smallest id reachable from each node: columns ``id`` and ``component_id``.
 
     ``nodes`` has a column ``id``; ``links`` has ``a`` and ``b`` in either order. In every round
     the ids get a new random order, each node merges into the first of its neighbours and itself,
     and links inside merged nodes vanish. At most two thirds of the nodes are expected to stay, so
-    the number of rounds grows with the logarithm of the longest chain. Nodes without a link take
-    no part.
+    the number of rounds grows with the logarithm of the longest chain. Once no more than ``few`` links
+    are left, one task merges the rest. Nodes without a link take no part.
     """
     edges = cut(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
     merged: list[DataFrame] = []
-    while not edges.isEmpty():
+    while left := edges.count():
+        if left <= few:
+            merged.append(cut(edges.coalesce(1).mapInArrow(_merge_all, "id long, into long")))
+            break
         place = lambda name: F.xxhash64(F.lit(len(merged)), name)
         both = edges.union(edges.select("b", "a"))
         first = both.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(place("b").alias("place"), "b")).alias("first"))
