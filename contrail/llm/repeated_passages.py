@@ -1,16 +1,16 @@
 """Removing passages that repeat across documents, with suffix trees split by prefix.
 
-Take the suffix tree of all documents' words, cut at ``LENGTH`` words. A passage repeats where a
-node at that depth has suffixes of several documents below it, and every document but the
-smallest then loses the passage. The tree is never built as a whole:
-
-- Each suffix is filed under a prefix key, the least hash among the short word runs in its first
-  ``LENGTH`` words. Neighbouring suffixes share keys, so few keys stand for many suffixes, and
-  equal passages always have equal keys. Keys that only one document has are dropped at once:
-  nothing below them repeats.
-- The other keys are dealt into groups that fit in memory. A subtree's nodes at full depth are
-  the runs of equal names among its suffixes, where a name is the hash of the suffix's first
-  ``LENGTH`` words, built by doubling.
+A passage repeats where an inner node of the suffix tree of all documents' words, ``LENGTH`` words
+deep or more, has suffixes of several documents below it. Every document but the smallest then
+loses the passage. The tree is never built as a whole:
+
+- Each suffix is filed under a key taken from its first ``LENGTH`` words: the least hash among
+  their short word runs. Neighbouring suffixes share keys, so few keys stand for many suffixes,
+  and suffixes that meet in a deep node always have equal keys. Keys that only one document has
+  are dropped at once: nothing below them repeats.
+- The other keys are dealt into groups that fit in memory, and each group builds its own subtree.
+  Nodes above ``LENGTH`` words cannot hold a passage, so the tree starts there: its letters are
+  the names of ``LENGTH`` consecutive words, and a node of d letters is d - 1 words deeper.
 - A key with too many suffixes for one group is lengthened to the full ``LENGTH`` words. Then
   each key is a node by itself and only needs its smallest document, which Spark combines before
   shuffling.
@@ -100,24 +100,72 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([ids, pa.array(have.f1[pick]), hot, pa.array(start[first[pick]]), lists], names=["id", "key", "hot", "start", "names"])
 
 
+def sorted_suffixes(letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All suffixes in order, and how many letters each shares with the one before it.
+
+    ``left`` says how many letters each suffix has. Suffixes are ranked by their first 1, 2, 4, ...
+    letters until no rank splits any further; from then on equal ranks mean equal suffixes.
+    """
+    n, ranks = len(letters), [np.unique(letters, return_inverse=True)[1]]
+    while True:
+        width, rest = 1 << (len(ranks) - 1), np.zeros(n, np.int64)
+        longer = np.flatnonzero(left > width)
+        rest[longer] = ranks[-1][longer + width] + 1
+        finer = np.unique(ranks[-1] * (n + 1) + rest, return_inverse=True)[1]
+        if finer.max() == ranks[-1].max():
+            break
+        ranks.append(finer)
+    order = np.argsort(ranks[-1], kind="stable")
+    one, other = order[:-1], order[1:]
+    shared = np.where(ranks[-1][one] == ranks[-1][other], left[one], 0)
+    for level in reversed(range(len(ranks))):
+        open_pairs = np.flatnonzero(shared < np.minimum(left[one], left[other]))
+        done = shared[open_pairs]
+        same = ranks[level][one[open_pairs] + done] == ranks[level][other[open_pairs] + done]
+        shared[open_pairs[same]] += 1 << level
+    return order, np.append(0, np.minimum(shared, np.minimum(left[one], left[other])))
+
+
+def deepest_repeats(ids: np.ndarray, order: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """For each suffix, the depth of the deepest node that also has a smaller id below it, or 0.
+
+    A node of depth d is a stretch of sorted suffixes that share d letters. The tree is walked
+    down from one depth with nodes to the next, without nodes that have a single id below them.
+    """
+    found, depth = np.zeros(len(ids), np.int64), 0
+    while (deeper := shared[shared > depth]).size:
+        depth = deeper.min()
+        node = np.flatnonzero(shared < depth)
+        sizes = np.diff(np.append(node, len(order)))
+        later = ids[order] > np.repeat(np.minimum.reduceat(ids[order], node), sizes)
+        found[order[later]] = depth
+        several = np.repeat(np.logical_or.reduceat(later, node), sizes)
+        order, shared = order[several], shared[several]
+    return found
+
+
 def _subtrees(table: pa.Table) -> pa.Table:
-    """Stretches of words to remove, from one group of subtrees."""
+    """Words to remove, from the subtree of one group: the repeats that no earlier start makes longer."""
     table = table.combine_chunks()
-    lengths = np.diff(table["names"].combine_chunks().offsets.to_numpy())
-    names = table["names"].combine_chunks().flatten().to_numpy()
-    ids = np.repeat(table["id"].to_numpy(), lengths)
+    lists = table["names"].combine_chunks()
+    lengths, names = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
+    stretch = np.repeat(np.arange(len(lengths)), lengths)
+    ids = table["id"].to_numpy()[stretch]
     start = np.repeat(table["start"].to_numpy() - np.cumsum(lengths) + lengths, lengths) + np.arange(len(names))
-    order = np.argsort(names, kind="stable")
-    node = np.flatnonzero(np.append(True, names[order][1:] != names[order][:-1]))
-    smallest = np.repeat(np.minimum.reduceat(ids[order], node), np.diff(np.append(node, len(names))))
-    repeated = order[ids[order] > smallest]
-    repeated = repeated[np.lexsort((start[repeated], ids[repeated]))]
-    ids, start = ids[repeated], start[repeated]
+    # suffixes whose first letter only one document has are leaves below the root
+    by_name = np.argsort(names, kind="stable")
+    node = np.flatnonzero(np.append(True, names[by_name][1:] != names[by_name][:-1]))
+    several = np.minimum.reduceat(ids[by_name], node) < np.maximum.reduceat(ids[by_name], node)
+    inner = np.sort(by_name[np.repeat(several, np.diff(np.append(node, len(names))))])
+    ids, start, names, stretch = ids[inner], start[inner], names[inner], stretch[inner]
     if not len(ids):
         return pa.table({"id": ids, "start": start, "stop": start})
-    first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (start[1:] > start[:-1] + 1)))
-    last = np.append(first[1:], len(ids)) - 1
-    return pa.table({"id": ids[first], "start": start[first], "stop": start[last] + LENGTH})
+    follows = np.append(False, (stretch[1:] == stretch[:-1]) & (start[1:] == start[:-1] + 1))
+    first = np.flatnonzero(~follows)
+    ends = np.append(first[1:], len(ids))
+    depth = deepest_repeats(ids, *sorted_suffixes(names, np.repeat(ends, ends - first) - np.arange(len(ids))))
+    whole = (depth > 0) & ~(follows & (np.append(0, depth[:-1]) == depth + 1))
+    return pa.table({"id": ids[whole], "start": start[whole], "stop": start[whole] + depth[whole] - 1 + LENGTH})
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
