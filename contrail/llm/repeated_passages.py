@@ -32,7 +32,7 @@ from contrail.llm.words import runs, slices, split_words
 LENGTH = 50  # words of the shortest passage to remove
 SHORT = 8  # words of the runs whose least hash is the key
 HOT = 20_000  # suffixes under one key beyond which it is lengthened
-GROUP = 4_000_000  # suffixes of one group of subtrees
+GROUP = 1_000_000  # suffixes of one group of subtrees, which a task holds in memory
 
 
 def _least(hashes: np.ndarray, width: int) -> np.ndarray:
