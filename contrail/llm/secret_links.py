@@ -47,20 +47,21 @@ def _pieces(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), rows)
 
 
-def find_parts(docs: DataFrame, id_col: str, text_col: str, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
-    """One row per part found: id, number of its kind, start and end in characters (end exclusive)."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    every = F.array(*[F.struct(F.lit(i).alias("kind"), _pieces(text, kind).alias("pieces")) for i, kind in enumerate(kinds)])
-    found = docs.select(F.col(id_col).alias("id"), F.explode(every).alias("of")).where("of.pieces is not null")
-    rows = found.select("id", "of.kind", F.posexplode("of.pieces").alias("at", "piece"))
-    before = Window.partitionBy("id", "kind").orderBy("at")
+def find_parts(matches: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
+    """One row per part found: ``row``, number of its kind, start and end in characters (end exclusive).
+
+    ``matches`` has a unique ``row`` and ``pieces``, the matches of every kind.
+    """
+    found = matches.select("row", F.posexplode("pieces").alias("kind", "of")).where("of is not null")
+    rows = found.select("row", "kind", F.posexplode("of").alias("at", "piece"))
+    before = Window.partitionBy("row", "kind").orderBy("at")
     size = F.length("piece.match")
     value = F.lit(None)
     for i, kind in enumerate(kinds):
         of_kind = F.length(F.regexp_extract("piece.match", kind.pattern, kind.value)) if kind.value else size
         value = F.when(F.col("kind") == i, of_kind >= kind.least).otherwise(value)
     end = F.sum(F.col("piece.gap") + size).over(before)
-    return rows.select("id", "kind", (end - size).alias("start"), end.alias("end"), value.alias("long_enough")).where("long_enough").drop("long_enough")
+    return rows.select("row", "kind", (end - size).alias("start"), end.alias("end"), value.alias("long_enough")).where("long_enough").drop("long_enough")
 
 
 def _is(kinds: tuple[Kind, ...], test) -> Column:
@@ -75,17 +76,17 @@ def linked_weak_parts(parts: DataFrame, reach: int, kinds: tuple[Kind, ...] = KI
     """
     role = F.when(_is(kinds, lambda k: k.role == "secret"), "secret").otherwise("access")
     strong = ~_is(kinds, lambda k: k.weak)
-    ordered = Window.partitionBy("id").orderBy("start", "end", "kind")
+    ordered = Window.partitionBy("row").orderBy("start", "end", "kind")
     earlier = F.max(F.when(strong, F.col("end"))).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     later = F.min(F.when(strong, F.col("start"))).over(ordered.rowsBetween(1, Window.unboundedFollowing))
     free = strong | ((F.coalesce(earlier, F.lit(-1)) <= F.col("start")) & (F.coalesce(later, F.col("end")) >= F.col("end")))
     apart = parts.withColumn("free", free).where("free").drop("free").withColumn("cell", F.floor(F.col("start") / reach))
-    cells = apart.groupBy("id", "cell", role.alias("role")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    cells = apart.groupBy("row", "cell", role.alias("role")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
     other = F.when(role == "secret", "access").otherwise("secret")
     near = F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)]))
     weak = apart.where(~strong).withColumn("role", other).withColumn("cell", near)
     within = (F.col("first") <= F.col("start") + reach) & (F.col("last") >= F.col("start") - reach)
-    return weak.join(cells, ["id", "cell", "role"]).where(within).select("id", "kind", "start", "end").distinct()
+    return weak.join(cells, ["row", "cell", "role"]).where(within).select("row", "kind", "start", "end").distinct()
 
 
 def _listing(spans: Column, names: Column) -> Column:
@@ -98,18 +99,22 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Spans read ``kind:start:end`` in characters, ordered by start and then kind; ``base_spans``
     has the parts reported alone, ``spans`` also the linked weak ones. A null or empty text has
-    none. ``id_col`` must be unique; of rows that repeat an id each gets the parts of all.
+    none. Ids may be null or repeated; each row gets the spans of its own text.
     """
-    parts = cut(find_parts(docs, id_col, text_col))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    pieces = F.array(*[_pieces(text, kind) for kind in KINDS]).alias("pieces")
+    # the numbers of the rows are stored, so a task that runs again cannot change them
+    matches = cut(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), pieces))
+    parts = cut(find_parts(matches))
     weak = _is(KINDS, lambda kind: kind.weak)
     shown = parts.where(~weak).union(linked_weak_parts(parts, reach))
     span = F.struct("start", "kind", "end")
     count = lambda name: F.count(F.when(_is(KINDS, lambda kind: kind.name == name), 1)).alias(f"n_{name}")
     names = F.array(*[F.lit(kind.name) for kind in KINDS])
-    lists = shown.groupBy("id").agg(
+    lists = shown.groupBy("row").agg(
         *[count(name) for name in ("assign", "access", "hex")],
         _listing(F.collect_list(F.when(~weak, span)), names).alias("base_spans"), _listing(F.collect_list(span), names).alias("spans"),
     )
-    joined = join_keys(docs.select(F.col(id_col).alias("id")), lists, "id", "left")
+    joined = join_keys(matches.select("row", "id"), lists, "row", "left")
     zero = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_assign", "n_access", "n_hex")]
     return joined.select(F.col("id").alias(id_col), *zero, *[F.coalesce(c, F.lit("")).alias(c) for c in ("base_spans", "spans")])
