@@ -357,6 +357,14 @@ def worker_trust_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crowd.worker_trust_drift(_t(spark, tables_dir).judgments())
 
 
+def worker_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crowd.worker_sessions(_t(spark, tables_dir).judgments())
+
+
+def audit_gold_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crowd.audit_gold_posts(_t(spark, tables_dir).judgments())
+
+
 # --- stored tables that are kept up to date ---------------------------------------------------
 
 def publish_dashboard_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

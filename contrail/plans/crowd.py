@@ -7,12 +7,13 @@ columns a report needs, which Spark deduplicates map-side before shuffling on th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.numeric import decimal_mean_half_up, ratio_half_up
-from contrail.operators.relational import mode_per_group
+from contrail.operators.relational import median_of_counts, mode_per_group
+from contrail.operators.stored import cut
 from contrail.plans.reports import SENTIMENT_LABELS, utc_day
 from contrail.schema import TRUST_TYPE
 
@@ -145,6 +146,92 @@ def worker_trust_drift(j: DataFrame) -> DataFrame:
                        "n_gold", "n_correct", "gold_accuracy", change("gold_accuracy").alias("accuracy_change"))
 
 
+def _gold_answer() -> tuple[Column, Column]:
+    """Whether a judgment answers a gold question, and whether it gives an accepted answer."""
+    gold = F.col("airline_sentiment_gold").isNotNull()
+    accepted = F.array_contains(F.split("airline_sentiment_gold", "\n"), F.col("airline_sentiment"))
+    return gold, gold & F.coalesce(accepted, F.lit(False))
+
+
+def audit_gold_posts(j: DataFrame) -> DataFrame:
+    """Gold posts whose gold label is doubtful: the workers it calls wrong are better than those it calls right.
+
+    A worker's skill at a post is the share of right answers among all their answers to other gold
+    posts. ``right_skill`` and ``wrong_skill`` are the means over the post's right and wrong answers,
+    and ``suspect`` posts have the larger one on the wrong side. Copies of a judgment count once.
+    Answers are counted per post, worker and label first, so the joins see few rows of a hot post.
+    """
+    gold, right = _gold_answer()
+    answers = j.where(gold).select("judgment_id", "unit_id", "worker_id", "airline_sentiment", right.alias("right")).distinct()
+    counts = cut(answers.groupBy("unit_id", "worker_id", "airline_sentiment", "right").agg(F.count(F.lit(1)).alias("n")))
+    n_right = F.sum(F.when(F.col("right"), F.col("n")).otherwise(0))
+    here = counts.groupBy("unit_id", "worker_id").agg(F.sum("n").alias("n_here"), n_right.alias("right_here"))
+    workers = here.groupBy("worker_id").agg(F.sum("n_here").alias("n_all"), F.sum("right_here").alias("right_all"))
+    others = F.col("n_all") - F.col("n_here")
+    skill = F.when(others > 0, (F.col("right_all") - F.col("right_here")) / others)
+    skilled = here.join(workers, "worker_id").withColumn("skill", skill).withColumn("wrong_here", F.col("n_here") - F.col("right_here"))
+    mean = lambda n: F.sum(F.col("skill") * F.col(n)) / F.nullif(F.sum(F.when(F.col("skill").isNotNull(), F.col(n))), F.lit(0))
+    posts = skilled.groupBy("unit_id").agg(
+        F.sum("n_here").alias("n_answers"), F.sum("right_here").alias("n_correct"), mean("right_here").alias("right_skill"), mean("wrong_here").alias("wrong_skill"))
+    wrong = counts.where(~F.col("right") & F.col("airline_sentiment").isNotNull()).groupBy("unit_id", "airline_sentiment").agg(F.sum("n").alias("count"))
+    common = mode_per_group(wrong, "unit_id", "airline_sentiment", name="common_wrong_label").select("unit_id", "common_wrong_label")
+    # sums of doubles differ in their last places with the order of rows
+    suspect = F.coalesce(F.col("wrong_skill") > F.col("right_skill") + 1e-9, F.lit(False))
+    return posts.join(common, "unit_id", "left").select(
+        "unit_id", "n_answers", "n_correct", "right_skill", "wrong_skill", "common_wrong_label", suspect.alias("suspect"))
+
+
+def _carried(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the largest ``value`` of each row and all earlier ones of the same worker, as ``name``.
+
+    The rows of a worker are ordered day by day, and only one value a day is carried on to later
+    days, so no task orders all rows of a worker.
+    """
+    of_day = Window.partitionBy("worker_id", "day").orderBy("created_at", "judgment_id")
+    rows = rows.withColumn(name, value)
+    days = rows.groupBy("worker_id", "day").agg(F.max(name).alias("_last"))
+    before = Window.partitionBy("worker_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("worker_id", "day", F.max("_last").over(before).alias("_before"))
+    until = F.max(name).over(of_day.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.withColumn(name, until).join(days, ["worker_id", "day"]).withColumn(name, F.coalesce(name, "_before")).drop("_before")
+
+
+def worker_sessions(j: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each worker's judgments cut into sessions wherever more than ``pause_minutes`` lie between two.
+
+    A short ``median_gap_seconds`` and a long run of the same label beside few right gold answers
+    point to a worker who clicks through. The gap is missing for a single judgment; a missing
+    label ends a run. Copies of a judgment count once, and late rows at the time they were made.
+    """
+    gold, right = _gold_answer()
+    at, label = F.col("created_at"), F.col("airline_sentiment")
+    rows = j.select("judgment_id", "worker_id", "created_at", utc_day(at).alias("day"), label, gold.alias("gold"), right.alias("right")).distinct()
+    # the judgment before each: within the day, or the last one of the worker's last day
+    this = F.struct("created_at", "judgment_id", "airline_sentiment")
+    last = rows.groupBy("worker_id", "day").agg(F.max(this).alias("_last"))
+    last = last.select("worker_id", "day", F.lag("_last").over(Window.partitionBy("worker_id").orderBy("day")).alias("_before"))
+    of_day = Window.partitionBy("worker_id", "day").orderBy("created_at", "judgment_id")
+    rows = rows.withColumn("_previous", F.lag(this).over(of_day)).join(last, ["worker_id", "day"])
+    rows = rows.withColumn("_previous", F.coalesce("_previous", "_before")).drop("_before")
+    gap = F.unix_micros(at) - F.unix_micros("_previous.created_at")
+    starts = F.coalesce(gap > pause_minutes * 60_000_000, F.lit(True))
+    turns = starts | ~label.eqNullSafe(F.col("_previous.airline_sentiment"))
+    rows = rows.withColumn("gap", F.when(~starts, gap)).withColumn("turns", turns).drop("_previous")
+    rows = _carried(rows, F.when(F.col("gap").isNull(), at), "session_start")
+    rows = cut(_carried(rows, F.when(F.col("turns"), F.struct("created_at", "judgment_id")), "run"))
+    session = ["worker_id", "session_start"]
+    runs = rows.groupBy(*session, "run").agg(
+        F.max("created_at").alias("end"), F.count(F.lit(1)).alias("n"), F.count("airline_sentiment").alias("same"),
+        F.count(F.when(F.col("gold"), 1)).alias("gold"), F.count(F.when(F.col("right"), 1)).alias("right"))
+    sessions = runs.groupBy(*session).agg(
+        F.max("end").alias("session_end"), F.sum("n").alias("n_judgments"), F.max("same").alias("longest_same_label"),
+        F.sum("gold").alias("n_gold"), F.sum("right").alias("n_correct"))
+    gaps = rows.where("gap is not null").groupBy(*session, "gap").agg(F.count(F.lit(1)).alias("count"))
+    medians = median_of_counts(gaps, session, "gap").select(*session, (F.col("median") / 1_000_000).alias("median_gap_seconds"))
+    return sessions.join(medians, session, "left").select(
+        *session, "session_end", "n_judgments", "median_gap_seconds", "longest_same_label", "n_gold", "n_correct")
+
+
 def one_row_per_judgment(j: DataFrame) -> DataFrame:
     """The judgments without copies: rows that share a ``judgment_id`` are exact copies, and one stays as it is."""
     return j.dropDuplicates(["judgment_id"])

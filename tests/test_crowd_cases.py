@@ -1,5 +1,6 @@
 """Hand-worked crowd cases: copies of a judgment, missing trust, ties and missing labels."""
 
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 from contrail.plans import crowd
@@ -60,3 +61,26 @@ def test_agreement_beyond_chance(spark):
     rows = [{"unit_id": unit, "airline": "A", "airline_sentiment": label} for unit, label in labels]
     # pairs that differ: 4 in post 1, so 4 / 2 = 2; among all five labels 2 * 2 * 3 = 12, so 12 / 4 = 3
     assert rows_of(annotator_agreement(judgments_df(spark, rows))) == [("A", 2, 5, 0.333333)]
+
+
+def test_sessions_end_at_long_pauses_and_cross_midnight(spark):
+    # Made-up judgments of one worker around midnight; the pause of exactly 30 minutes ends no session.
+    start = datetime(2026, 3, 1, 23, 50, tzinfo=timezone.utc)
+    made = [(0, "neutral", None), (4, "neutral", "neutral"), (12, "neutral", "negative\nneutral"), (42, None, "neutral"), (42, None, None),
+            (73, "positive", None), (3000, None, "positive")]
+    rows = [{"judgment_id": i, "worker_id": 7, "created_at": start + timedelta(minutes=m), "airline_sentiment": label, "airline_sentiment_gold": gold}
+            for i, (m, label, gold) in enumerate(made)]
+    found = crowd.worker_sessions(judgments_df(spark, [*rows[::-1], rows[2]])).orderBy("session_start")
+    seconds = [(int(r[1].timestamp() - start.timestamp()) // 60, int(r[2].timestamp() - start.timestamp()) // 60, *r[3:]) for r in rows_of(found)]
+    # gaps of the first session: 4, 8, 30 and 0 minutes
+    assert seconds == [(0, 42, 5, 360.0, 3, 3, 2), (73, 73, 1, None, 1, 0, 0), (3000, 3000, 1, None, 0, 1, 0)]
+
+
+def test_gold_posts_that_good_workers_get_wrong_are_suspect(spark):
+    # Made-up answers: worker 1 is right at posts 1 and 2, worker 2 wrong there; at post 3 it is the other way round.
+    answers = [(1, 1, "neutral"), (2, 1, "neutral"), (3, 1, "negative"), (1, 2, None), (2, 2, "positive"), (3, 2, "neutral"), (4, 3, "negative")]
+    rows = [{"judgment_id": i, "unit_id": unit, "worker_id": worker, "airline_sentiment": label, "airline_sentiment_gold": "neutral"}
+            for i, (unit, worker, label) in enumerate(answers)]
+    found = sorted(rows_of(crowd.audit_gold_posts(judgments_df(spark, [*rows, rows[0]]))))
+    assert found == [(1, 2, 1, 0.5, 0.5, None, False), (2, 2, 1, 0.5, 0.5, "positive", False),
+                     (3, 2, 1, 0.0, 1.0, "negative", True), (4, 1, 0, None, None, "negative", False)]
