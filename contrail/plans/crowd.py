@@ -181,19 +181,18 @@ def audit_gold_posts(j: DataFrame) -> DataFrame:
         "unit_id", "n_answers", "n_correct", "right_skill", "wrong_skill", "common_wrong_label", suspect.alias("suspect"))
 
 
-def _carried(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add the largest ``value`` of each row and all earlier ones of the same worker, as ``name``.
+def _carried(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Replace each named column by its largest value in the row and all earlier ones of the same worker.
 
     The rows of a worker are ordered day by day, and only one value a day is carried on to later
     days, so no task orders all rows of a worker.
     """
-    of_day = Window.partitionBy("worker_id", "day").orderBy("created_at", "judgment_id")
-    rows = rows.withColumn(name, value)
-    days = rows.groupBy("worker_id", "day").agg(F.max(name).alias("_last"))
+    of_day = Window.partitionBy("worker_id", "day").orderBy("created_at", "judgment_id").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("worker_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("worker_id", "day", F.max("_last").over(before).alias("_before"))
-    until = F.max(name).over(of_day.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.withColumn(name, until).join(days, ["worker_id", "day"]).withColumn(name, F.coalesce(name, "_before")).drop("_before")
+    days = rows.groupBy("worker_id", "day").agg(*[F.max(name).alias(name) for name in names])
+    days = days.select("worker_id", "day", *[F.max(name).over(before).alias(f"_earlier_{name}") for name in names])
+    rows = rows.withColumns({name: F.max(name).over(of_day) for name in names}).join(days, ["worker_id", "day"])
+    return rows.withColumns({name: F.coalesce(name, f"_earlier_{name}") for name in names}).drop(*[f"_earlier_{name}" for name in names])
 
 
 def worker_sessions(j: DataFrame, pause_minutes: int = 30) -> DataFrame:
@@ -205,7 +204,8 @@ def worker_sessions(j: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """
     gold, right = _gold_answer()
     at, label = F.col("created_at"), F.col("airline_sentiment")
-    rows = j.select("judgment_id", "worker_id", "created_at", utc_day(at).alias("day"), label, gold.alias("gold"), right.alias("right")).distinct()
+    rows = j.select("judgment_id", "worker_id", "created_at", utc_day(at).alias("day"), label, gold.alias("gold"), right.alias("right"))
+    rows = cut(rows.distinct())
     # the judgment before each: within the day, or the last one of the worker's last day
     this = F.struct("created_at", "judgment_id", "airline_sentiment")
     last = rows.groupBy("worker_id", "day").agg(F.max(this).alias("_last"))
@@ -216,9 +216,8 @@ def worker_sessions(j: DataFrame, pause_minutes: int = 30) -> DataFrame:
     gap = F.unix_micros(at) - F.unix_micros("_previous.created_at")
     starts = F.coalesce(gap > pause_minutes * 60_000_000, F.lit(True))
     turns = starts | ~label.eqNullSafe(F.col("_previous.airline_sentiment"))
-    rows = rows.withColumn("gap", F.when(~starts, gap)).withColumn("turns", turns).drop("_previous")
-    rows = _carried(rows, F.when(F.col("gap").isNull(), at), "session_start")
-    rows = cut(_carried(rows, F.when(F.col("turns"), F.struct("created_at", "judgment_id")), "run"))
+    rows = rows.withColumns({"gap": F.when(~starts, gap), "session_start": F.when(starts, at), "run": F.when(turns, F.struct("created_at", "judgment_id"))})
+    rows = cut(_carried(cut(rows.drop("_previous")), ["session_start", "run"]))
     session = ["worker_id", "session_start"]
     runs = rows.groupBy(*session, "run").agg(
         F.max("created_at").alias("end"), F.count(F.lit(1)).alias("n"), F.count("airline_sentiment").alias("same"),
