@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from contrail import schema as S
 from contrail.session import path_exists
+from contrail.sources.footers import missing_columns
 
 
 class SchemaMismatch(ValueError):
@@ -38,11 +39,12 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType, fmt: str
     """Scan a stored table and return exactly the declared columns, in declared order.
 
     The stored schema must carry every declared column with the declared type; otherwise the
-    scan fails instead of yielding nulls. Files of one table may not hold a column with
-    different types. Extra stored columns are not read.
+    scan fails instead of yielding nulls. That holds for every single file of a table. Extra
+    stored columns are not read.
     """
     stored = spark.read.format(fmt).load(path)
-    if fmt == "parquet" and len(stored.inputFiles()) > 1:
+    files = stored.inputFiles() if fmt == "parquet" else []
+    if len(files) > 1:
         stored = _merged(spark, path)
     found = {f.name: f.dataType for f in stored.schema.fields}
     problems = []
@@ -53,6 +55,8 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType, fmt: str
             problems.append(
                 f"column {field.name} is {found[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}")
+    if len(files) > 1 and not problems:
+        problems = [f"missing column {column} in {file}" for column, file in missing_columns(spark, files, declared.names).items()]
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
     return spark.read.format(fmt).schema(declared).load(path).select(*declared.names)

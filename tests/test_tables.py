@@ -20,6 +20,28 @@ def test_a_file_with_another_type_fails_the_read(spark, scratch, odd_one):
         read_table(spark, f"{scratch}/t", DECLARED)
 
 
+@pytest.mark.parametrize("odd_one", [0, 1, 2])
+def test_a_file_that_lacks_a_column_fails_the_read(spark, scratch, odd_one):
+    for i in range(3):
+        columns = "id" if i == odd_one else "id, 'a' name"
+        spark.sql(f"select {columns} from (select {i}L id)").coalesce(1).write.mode("append").parquet(f"{scratch}/t")
+    with pytest.raises(SchemaMismatch, match="missing column name in .*parquet"):
+        read_table(spark, f"{scratch}/t", DECLARED)
+
+
+def test_files_that_only_spark_can_open_are_checked_too(spark, scratch):
+    for columns in ("1L id, 'a' name", "2L id"):
+        spark.sql(f"select {columns}").coalesce(1).write.mode("append").parquet(f"{scratch}/a folder")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.files.link./t", f"file://{scratch}")
+    with pytest.raises(SchemaMismatch, match="missing column name"):
+        read_table(spark, "viewfs://files/t/a folder", DECLARED)
+
+
+def test_partition_columns_need_not_be_in_the_files(spark, scratch):
+    spark.sql("select 1L id, 'a' name union all select 2L, 'b'").write.partitionBy("name").parquet(f"{scratch}/t")
+    assert {tuple(r) for r in read_table(spark, f"{scratch}/t", DECLARED).collect()} == {(1, "a"), (2, "b")}
+
+
 def test_several_equal_files_read_whole(spark, scratch):
     for i in range(3):
         spark.sql(f"select {i}L id, 'a' name").coalesce(1).write.mode("append").parquet(f"{scratch}/t")
