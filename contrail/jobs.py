@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.relational import page_by_key
 from contrail.operators.stored import cut
-from contrail.plans import crowd, dashboard, ingest, label_inference, learned_sentiment, reports, scoring, vocabulary
+from contrail.plans import complaints, crowd, dashboard, ingest, label_inference, learned_sentiment, phrase_tuning, posts, reports, scoring, vocabulary
 from contrail.schema import JUDGMENTS
 from contrail.session import shared_dir
 from contrail.sources import tables, uploads
@@ -333,9 +333,9 @@ def gold_post_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_post_labels(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Estimate every post's true label; stores the posts and each worker's error rates."""
     root = store_dir or shared_dir(spark, "post_labels")
-    posts, rates = label_inference.infer_post_labels(_t(spark, tables_dir).judgments())
+    labelled, rates = label_inference.infer_post_labels(_t(spark, tables_dir).judgments())
     tables.replace_table(rates, f"{root}/worker_error_rates")
-    tables.replace_table(posts, f"{root}/posts")
+    tables.replace_table(labelled, f"{root}/posts")
     return spark.read.parquet(f"{root}/posts")
 
 
@@ -353,6 +353,22 @@ def train_sentiment_classifier(spark: SparkSession, tables_dir: str, store_dir:
     return compared
 
 
+def tune_phrase_lists(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Shorten the classifier's phrase lists by the gold posts; stores the phrases that remain, returns the steps."""
+    t, root = _t(spark, tables_dir), store_dir or shared_dir(spark, "phrase_lists")
+    steps = phrase_tuning.tune_phrase_lists(t.gold_tweets(), t.senses(), t.judgments())
+    tables.replace_table(spark.createDataFrame(phrase_tuning.remaining_phrases(steps), "list string, phrase string"), root)
+    return spark.createDataFrame([tuple(vars(step).values()) for step in steps], "step int, phrase string, list string, n_correct long, n_correct_stored long")
+
+
+def distinctive_reason_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return complaints.distinctive_reason_words(_t(spark, tables_dir).judgments())
+
+
+def complaint_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return complaints.complaint_themes(_t(spark, tables_dir).judgments())
+
+
 def worker_trust_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crowd.worker_trust_drift(_t(spark, tables_dir).judgments())
 
@@ -372,6 +388,13 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str, store_dir: st
     return dashboard.publish_dashboard_tables(_t(spark, tables_dir).judgments(), store_dir or shared_dir(spark, "dashboard"))
 
 
+def build_post_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the table with one record per post, which readers see whole at any time."""
+    stored = VersionedTable(spark, store_dir or shared_dir(spark, "posts"))
+    stored.publish(posts.build_post_table(_t(spark, tables_dir).judgments()))
+    return stored.read()
+
+
 def remove_repeated_judgments(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the stored judgments by one row for each, after loads that ran more than once.
 

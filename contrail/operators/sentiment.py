@@ -161,12 +161,14 @@ def polarity_label(score: Column) -> Column:
 
 def classify(df: DataFrame, key: str | Sequence[str], lexicon: DataFrame, text_col: str = "text",
              carry: Sequence[str] = (), use_emoji: bool = False, whole_words: bool = False,
-             spread: bool = True) -> DataFrame:
+             spread: bool = True, negative: Sequence[str] = NEGATIVE_PHRASES,
+             positive: Sequence[str] = POSITIVE_PHRASES) -> DataFrame:
     """Label every row: key and carried columns, then ``score``, ``count``, ``sentiment_analysis``.
 
     ``key`` must be unique per row. Missing or empty text is neutral. ``whole_words`` makes
     the stock phrases match only as whole words. ``spread`` spreads a scan with fewer
     partitions than cores before cleaning; pass False for input that was already shuffled.
+    ``negative`` and ``positive`` are the stock phrases.
     """
     keys = [key] if isinstance(key, str) else list(key)
     carry = [c for c in carry if c not in keys]
@@ -174,7 +176,7 @@ def classify(df: DataFrame, key: str | Sequence[str], lexicon: DataFrame, text_c
     rows = df.select(*keys, *carry, F.col(text_col).alias("_raw"))
     rows = spread_rows(rows) if spread else rows
     cleaned = rows.select(*keys, *carry, "_raw", clean.alias("_clean"))
-    neg, pos = phrase_flags(F.col("_clean"), whole_words=whole_words)
+    neg, pos = phrase_flags(F.col("_clean"), negative, positive, whole_words)
     emo_score, emo_count = emoji_columns(F.col("_raw")) if use_emoji else (F.lit(0), F.lit(0))
     prepared = cleaned.select(*keys, *carry, "_clean",
                               (pos - neg + emo_score).alias("_extra_score"),
