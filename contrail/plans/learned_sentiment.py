@@ -31,7 +31,8 @@ def terms_of(text: Column) -> Column:
 def labelled_texts(j: DataFrame, without: DataFrame) -> DataFrame:
     """Distinct judged texts with the share of their judgments for each label, leaving out those of ``without``."""
     label = F.col("airline_sentiment")
-    judged = j.where(label.isin(*SENTIMENT_LABELS) & F.col("text").isNotNull()).select("judgment_id", "text", "airline_sentiment").distinct()
+    judged = j.where(label.isin(*SENTIMENT_LABELS) & F.col("text").isNotNull()).select("judgment_id", "text", "airline_sentiment")
+    judged = judged.repartition("judgment_id").distinct()  # copies are rare, so no task should first hold a whole file split
     counts = judged.groupBy("text").agg(*[F.count(F.when(label == name, 1)).alias(name) for name in SENTIMENT_LABELS])
     total = sum((F.col(name) for name in SENTIMENT_LABELS[1:]), F.col(SENTIMENT_LABELS[0]))
     return counts.join(without.select("text").distinct(), "text", "left_anti").select("text", *[(F.col(name) / total).alias(name) for name in SENTIMENT_LABELS])
