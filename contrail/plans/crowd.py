@@ -232,5 +232,8 @@ def worker_sessions(j: DataFrame, pause_minutes: int = 30) -> DataFrame:
 
 
 def one_row_per_judgment(j: DataFrame) -> DataFrame:
-    """The judgments without copies: rows that share a ``judgment_id`` are exact copies, and one stays as it is."""
-    return j.dropDuplicates(["judgment_id"])
+    """The judgments without copies: rows that share a ``judgment_id`` are exact copies, and one stays as it is.
+
+    Copies are rare, so rows are shuffled first: a task then sorts its share of the ids, not all rows of a file split.
+    """
+    return j.repartition("judgment_id").dropDuplicates(["judgment_id"])

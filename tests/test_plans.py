@@ -7,6 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 
 from contrail import jobs
+from contrail.plans import crowd, learned_sentiment
+from contrail.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -66,3 +68,10 @@ def test_country_complaints_aggregate_one_scan_for_both_uses(spark, tables):
                                   "classifier_confusion", "gold_post_accuracy"])
 def test_classifier_aggregates_tokens_without_sorting(spark, tables, name):
     assert "SortAggregate" not in plan_of(getattr(jobs, name)(spark, tables))
+
+
+def test_copies_of_judgments_are_removed_after_the_shuffle(spark, tables):
+    judgments, gold = Tables(spark, tables).judgments(), Tables(spark, tables).gold_tweets()
+    for df in (crowd.one_row_per_judgment(judgments), learned_sentiment.labelled_texts(judgments, gold)):
+        first_branch = plan_of(df).split("Scan parquet", 1)[0]
+        assert "Aggregate" not in first_branch.rsplit("Exchange", 1)[1]
