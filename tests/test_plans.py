@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from contrail import jobs
-from contrail.plans import crowd, learned_sentiment
+from contrail.plans import crowd, learned_sentiment, vocabulary
 from contrail.sources.tables import Tables
 
 
@@ -75,3 +75,15 @@ def test_copies_of_judgments_are_removed_after_the_shuffle(spark, tables):
     for df in (crowd.one_row_per_judgment(judgments), learned_sentiment.labelled_texts(judgments, gold)):
         first_branch = plan_of(df).split("Scan parquet", 1)[0]
         assert "Aggregate" not in first_branch.rsplit("Exchange", 1)[1]
+
+
+def test_each_text_is_cut_into_words_once(spark, tables):
+    first_branch = plan_of(jobs.token_frequencies(spark, tables)).split("Scan parquet", 1)[0]
+    assert "Aggregate" in first_branch.rsplit("Generate", 1)[1]
+
+
+def test_words_count_once_for_a_judgment_with_several_texts(spark):
+    rows = [(1, "late late bag"), (1, "late crew"), (2, "late late bag"), (2, "late late bag"), (None, "bag"), (3, None)]
+    senses = spark.createDataFrame([("bag", 1, 0.5, 0.0)], "word string, sense_order int, pos_score double, neg_score double")
+    found = vocabulary.token_frequencies(spark.createDataFrame(rows, "judgment_id long, text string"), senses)
+    assert sorted(map(tuple, found.collect())) == [("bag", 4, 2, True), ("crew", 1, 1, False), ("late", 7, 2, False)]
