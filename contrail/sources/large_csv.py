@@ -3,8 +3,8 @@
 Spark splits the file at line ends, which are not always record ends. A line starts a record when an
 even number of quotes stands before it in the whole file. The first pass counts quotes and
 possible record starts in each split; running totals over the splits, one row each, then tell every
-task how its split begins. The second pass cuts its lines into records and parses them in place.
-Only records that reach from one split into another are put together by a shuffle.
+task how its split begins. The second pass parses the whole records of each split in place. The
+third only looks for records that reach from one split into another; a shuffle puts these together.
 
 The file is UTF-8, and a field that holds a quote is quoted itself, as in every export written by
 a CSV library.
@@ -18,16 +18,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.sources import csv_records
-from contrail.sources.uploads import PARSED_SCHEMA
 
 cloudpickle.register_pickle_by_value(csv_records)
 
 SPLITS = "block long, quotes long, outside long, inside long"
 PIECES = "number long, block long, at long, text string"
+RECORDS = "number long, fields array<string>"
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,47 +57,58 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)] if rows else [pa.array([], pa.int64())] * 4, names=["block", "quotes", "outside", "inside"])
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of each split by number; ``at`` is -1 for a whole one and else orders its pieces."""
-    block, odd, number, piece, cut_off = None, False, 0, [], False
-    for part, quotes, blank in _stretches(batches):
-        rows = []
-        if part["block"][0].as_py() != block:
-            if piece:
-                rows.append((number, block, 1, "\n".join(piece)))
-            block, odd, number = (part[name][0].as_py() for name in ("block", "odd", "before"))
-            piece, cut_off = [], odd
-        for text, count, empty in zip(part["value"].to_pylist(), (quotes % 2).tolist(), blank.tolist()):
-            if not odd:
-                if empty:
-                    continue
-                number += 1
-            piece.append(text)
-            odd ^= count == 1
-            if not odd:
-                rows.append((number, block, 0 if cut_off else -1, "\n".join(piece)))
-                piece, cut_off = [], False
-        yield _batch(rows)
-    if piece:
-        yield _batch([(number, block, 1, "\n".join(piece))])
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * 4
-    return pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))], names=["number", "block", "at", "text"])
-
-
-def _parse(path: str, header: list[str]):
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch["number"].to_pylist()
-            fields = list(csv_records.split_records("\n".join([*batch["text"].to_pylist(), ""])))
-            n = len(fields)
-            texts = pa.list_(pa.string())
-            columns = [pa.array([path] * n, pa.string()), pa.array([number - 1 for number in numbers], pa.int64()), pa.array([header] * n, texts), pa.array(fields, texts), pa.array(["UTF-8"] * n)]
-            yield pa.record_batch(columns, names=PARSED_SCHEMA.names)
-
-    return parse
+def _records(broken: bool):
+    """The records of each split by number: the parsed fields of whole ones, or the pieces of ``broken`` ones in order."""
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, odd, number, rest, cut_off = None, False, 0, [], False
+        for part, quotes, blank in _stretches(batches):
+            if part["block"][0].as_py() != block:
+                if rest and broken:
+                    yield _pieces(number, block, 1, rest)
+                block, odd, number = (part[name][0].as_py() for name in ("block", "odd", "before"))
+                rest, cut_off = [], odd
+            after = (odd + np.cumsum(quotes)) % 2 == 1
+            before = np.append(odd, after[:-1])
+            begun = np.cumsum(~before & ~blank)
+            ends = np.flatnonzero(~after)
+            odd = bool(after[-1])
+            if not len(ends):
+                rest.append(part["value"])
+                number += int(begun[-1])
+                continue
+            at = 0
+            if cut_off:  # the record that an earlier split began
+                at, cut_off = int(ends[0]) + 1, False
+                if broken:
+                    yield _pieces(number, block, 0, [*rest, part["value"].slice(0, at)])
+                rest = []
+            end = int(ends[-1]) + 1
+            if end > at and not broken:
+                lines = [line for some in (*rest, part["value"].slice(at, end - at)) for line in some.to_pylist()]
+                fields = list(csv_records.split_records("\n".join([*lines, ""])))
+                first = number + (0 if rest else 1)
+                yield pa.record_batch([pa.array(np.arange(first, first + len(fields))), pa.array(fields, pa.list_(pa.string()))], names=["number", "fields"])
+            if end > at:
+                rest = []
+            if end < len(part):
+                rest = [part["value"].slice(end)]
+            number += int(begun[-1])
+        if rest and broken:
+            yield _pieces(number, block, 1, rest)
+
+    return records
+
+
+def _pieces(number: int, block: int, at: int, lines: list[pa.Array]) -> pa.RecordBatch:
+    text = "\n".join(line for some in lines for line in some.to_pylist())
+    return pa.record_batch([pa.array([value], kind) for value, kind in ((number, pa.int64()), (block, pa.int64()), (at, pa.int64()), (text, pa.string()))], names=["number", "block", "at", "text"])
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        fields = list(csv_records.split_records("\n".join([*batch["text"].to_pylist(), ""])))
+        yield pa.record_batch([batch["number"], pa.array(fields, pa.list_(pa.string()))], names=["number", "fields"])
 
 
 def _header(lines: DataFrame) -> list[str]:
@@ -114,6 +125,11 @@ def _header(lines: DataFrame) -> list[str]:
         n *= 4
 
 
+def parsed_header(spark: SparkSession, path: str) -> Column:
+    """The raw header names of a file as a constant."""
+    return F.array(*map(F.lit, _header(_lines(spark, path)))).cast("array<string>")
+
+
 def parse_large_csv(spark: SparkSession, path: str) -> DataFrame:
     """Records of one large file, in the form of :func:`contrail.sources.uploads.parse_uploads`."""
     lines = _lines(spark, path)
@@ -123,7 +139,8 @@ def parse_large_csv(spark: SparkSession, path: str) -> DataFrame:
     begun = F.when(F.col("odd"), F.col("inside")).otherwise(F.col("outside"))
     splits = splits.withColumn("begun", begun).withColumn("before", F.coalesce(F.sum("begun").over(earlier), F.lit(0)))
     # broadcast: one small row for each split of the file, and the lines keep their order
-    pieces = lines.join(F.broadcast(splits.select("block", "odd", "before")), "block").mapInArrow(_pieces, PIECES)
-    joined = pieces.where("at >= 0").groupBy("number").agg(F.array_sort(F.collect_list(F.struct("block", "at", "text"))).alias("pieces"))
-    whole = pieces.where("at < 0").select("number", "text").union(joined.select("number", F.array_join("pieces.text", "\n")))
-    return whole.mapInArrow(_parse(path, _header(lines)), PARSED_SCHEMA)
+    lines_of = lines.join(F.broadcast(splits.select("block", "odd", "before")), "block")
+    pieces = lines_of.mapInArrow(_records(broken=True), PIECES).groupBy("number").agg(F.array_sort(F.collect_list(F.struct("block", "at", "text"))).alias("pieces"))
+    joined = pieces.select("number", F.array_join("pieces.text", "\n").alias("text")).mapInArrow(_parse, RECORDS)
+    return lines_of.mapInArrow(_records(broken=False), RECORDS).union(joined).select(
+        F.lit(path).alias("source_path"), (F.col("number") - 1).alias("record_no"), parsed_header(spark, path).alias("header"), "fields", F.lit("UTF-8").alias("encoding"))

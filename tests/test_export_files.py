@@ -10,6 +10,7 @@ from contrail.schema import EXPORT_COLUMNS, GOLD_TWEETS, SENSES
 from contrail.sources import csv_records
 from contrail.sources.large_csv import parse_large_csv
 from contrail.sources.tables import write_csv
+from contrail.sources.uploads import canonical_header, judge_records
 from contrail.streaming.ingest import read_ingested, run_ingest
 from contrail.streaming.jobs import StreamPaths
 from helpers import as_multiset, judgments_df
@@ -88,3 +89,14 @@ def test_a_large_export_gives_back_every_judgment(spark, scratch, small_splits):
         result = ingest.load_large_export(spark, f"{scratch}/csv", f"{scratch}/target", f"{scratch}/quarantine")
         assert result.n_refused == 0
         assert as_multiset(result.read_target(spark).select(*columns).collect()) == as_multiset(rows.select(*columns).collect() * times)
+
+
+def test_a_known_header_is_not_searched_for_every_record(spark, tmp_path, small_splits):
+    path = tmp_path / "large.csv"
+    path.write_text(" _ID,_unit_id,_worker_id,text\n" + '1,2,3,"a\nb"\n\nx,2,3,bad id\n1,2\n' * 500)
+    parsed = parse_large_csv(spark, str(path))
+    names = F.array(*map(F.lit, ["judgment_id", "unit_id", "worker_id", "text"]))
+    judged = judge_records(parsed, names)
+    assert "transform" not in judged._jdf.queryExecution().optimizedPlan().toString()
+    assert as_multiset(judged.collect()) == as_multiset(judge_records(parsed, canonical_header(F.col("header"))).collect())
+    assert judged.where("problem is null").count() == 500
