@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from contrail import jobs
+from contrail.operators.stored import laid_out
 from contrail.plans.label_inference import infer_post_labels
 from helpers import judgments_df
 
@@ -66,3 +67,14 @@ def test_error_rates_are_stored(spark, data_dir, scratch):
 def test_no_judgments(spark):
     posts, rates = infer_post_labels(judgments_df(spark, []), rounds=1)
     assert posts.count() == rates.count() == 0
+
+
+def test_votes_laid_out_by_post_do_not_move_again(spark):
+    votes = laid_out(spark.range(1000).selectExpr("id % 50 as post", "id % 3 = 0 as no_post", "id"), "post", "no_post")
+    posts = laid_out(votes.groupBy("post", "no_post").count(), "post", "no_post")
+    assert votes.count() == 1000 and posts.count() == 100
+    joined = votes.join(posts.hint("merge"), ["post", "no_post"]).groupBy("post", "no_post").count()
+    above_votes = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    assert "Join" in above_votes and "Exchange" not in above_votes
+    assert joined.count() == 100
+    votes.unpersist(), posts.unpersist()
