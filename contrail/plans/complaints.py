@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from contrail.operators.relational import mode_per_group
 from contrail.operators.sentiment import tokenize
-from contrail.operators.stored import cut, discard
+from contrail.operators.stored import cut, discard, laid_out
 
 # Distances closer than this are equal; squares below SAME are rounding errors of equal points.
 TIE, SAME = 1e-9, 1e-14
+FEW_WORDS = 200_000  # centres over no more words are sent to every task
 
 
 def _complaints(j: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _centres(vectors: DataFrame, themes: DataFrame, k: int, last: DataFrame | No
 def _nearest(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
     """The theme whose centre is nearest to each post; ties go to the first."""
     squares = centres.agg(*[F.sum(F.col(f"c{i}") * F.col(f"c{i}")) for i in range(k)]).first()
-    shared = vectors.join(centres, "word").groupBy("unit_id").agg(*[F.sum(F.col("weight") * F.col(f"c{i}")).alias(f"c{i}") for i in range(k)])
+    here = F.broadcast(centres) if centres.count() <= FEW_WORDS else centres
+    shared = vectors.join(here, "word").groupBy("unit_id").agg(*[F.sum(F.col("weight") * F.col(f"c{i}")).alias(f"c{i}") for i in range(k)])
     apart = [1 + F.lit(squares[i]) - 2 * F.col(f"c{i}") for i in range(k)]
     distances = F.array(*[F.when(square > SAME, F.sqrt(square)).otherwise(0.0) for square in apart])
     near = shared.select("unit_id", distances.alias("distances")).withColumn("least", F.array_min("distances"))
@@ -95,8 +97,9 @@ def complaint_themes(j: DataFrame, rounds: int = 10) -> DataFrame:
     up in; where it differs from ``start_reason``, the post reads like complaints of another kind.
     Posts without a telling word are left out. Ties go to the smallest reason.
 
-    Posts stay as rows of (post, word, weight). A round joins them with the centres by word and with
-    the themes by post, and both aggregates combine before they shuffle.
+    Posts stay as rows of (post, word, weight), laid out by post once. A round joins them with the
+    themes by post and with the centres by word. Unless there are very many words, it moves only
+    sums for each word and one row for each post.
     """
     complaints = _complaints(j)
     vectors = cut(_vectors(cut(_words(complaints)), complaints.select("unit_id").distinct().count()))
@@ -108,9 +111,13 @@ def complaint_themes(j: DataFrame, rounds: int = 10) -> DataFrame:
         return start.withColumn("theme", F.col("start_reason"))
     names = F.array(*[F.lit(reason) for reason in reasons])
     themes, centres = start.select("unit_id", (F.array_position(names, F.col("start_reason")) - 1).cast("int").alias("theme")), None
+    by_post, themes = laid_out(vectors, "unit_id"), laid_out(themes, "unit_id")
     for _ in range(rounds):
-        last_themes, last_centres = themes, centres
-        centres = cut(_centres(vectors, themes, len(reasons), last_centres))
-        themes = cut(_nearest(vectors, centres, len(reasons)))
-        discard(*[table for table in (last_themes, last_centres) if table is not None])
-    return start.join(themes, "unit_id").select("unit_id", "start_reason", F.element_at(names, F.col("theme") + 1).alias("theme"))
+        last_centres, centres = centres, cut(_centres(by_post, themes, len(reasons), centres))
+        themes.unpersist()
+        discard(*([last_centres] if last_centres is not None else []))
+        themes = laid_out(_nearest(by_post, centres, len(reasons)), "unit_id")
+    found = cut(themes)
+    for table in (by_post, themes):
+        table.unpersist()
+    return start.join(found, "unit_id").select("unit_id", "start_reason", F.element_at(names, F.col("theme") + 1).alias("theme"))
