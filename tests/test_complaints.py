@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+from contrail.plans import complaints
 from contrail.plans.complaints import complaint_themes, distinctive_reason_words
 from helpers import judgments_df, rows_of
 
@@ -57,6 +58,12 @@ def test_themes_equal_plain_k_means(spark):
     assert 900 not in {unit for unit, _, _ in expected}
 
 
+def test_themes_are_the_same_with_too_many_words_to_send(spark, monkeypatch):
+    monkeypatch.setattr(complaints, "FEW_WORDS", 0)
+    rows = list(made_up_complaints(30))
+    assert sorted(rows_of(complaint_themes(judgments_df(spark, rows), rounds=2))) == plain_themes(rows, rounds=2)
+
+
 def test_no_complaints_no_themes_and_no_words(spark):
     empty = judgments_df(spark, [{"airline_sentiment": "positive", "text": "fine"}])
     assert rows_of(complaint_themes(empty)) == [] == rows_of(distinctive_reason_words(empty))
